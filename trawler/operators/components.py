@@ -22,6 +22,10 @@ def connected_components(edges: DataFrame, nodes: DataFrame, checkpoint_every: i
     ``component`` is the least node id of the component; a node without
     edges is its own component.
     """
+    spark = edges.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        from trawler.session import shared_dir
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
     edges = edges.select("node", "key").filter(F.col("key").isNotNull()).distinct()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node"))
     round_no = 0

@@ -30,6 +30,7 @@ def map_with_retry(df: DataFrame, fn: Callable, input_col: str, keys: list[str],
                             ((f.name, f.dataType.simpleString()) for f in df.schema.fields if f.name in keys)]
                            + [f"result {result_type}", "attempts int", "error string"])
     key_names = list(keys)
+    arrow_schema = _arrow_schema(df.sparkSession, out_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,18 +52,15 @@ def map_with_retry(df: DataFrame, fn: Callable, input_col: str, keys: list[str],
                 errors.append(error)
             data = {k: table[k] for k in key_names}
             data.update(result=results, attempts=attempts, error=errors)
-            yield pa.RecordBatch.from_pydict(data, schema=_arrow_schema(batch.schema, key_names, result_type))
+            yield pa.RecordBatch.from_pydict(data, schema=arrow_schema)
 
     return df.select(*keys, input_col).mapInArrow(run, out_schema)
 
 
-def _arrow_schema(in_schema: pa.Schema, keys: list[str], result_type: str) -> pa.Schema:
-    from pyspark.sql.pandas.types import to_arrow_type
-    from pyspark.sql.types import _parse_datatype_string
-    fields = [in_schema.field(k) for k in keys]
-    fields += [pa.field("result", to_arrow_type(_parse_datatype_string(result_type))),
-               pa.field("attempts", pa.int32()), pa.field("error", pa.string())]
-    return pa.schema(fields)
+def _arrow_schema(spark, ddl: str) -> pa.Schema:
+    """Arrow schema of a DDL string, resolved on the driver."""
+    from pyspark.sql.pandas.types import to_arrow_schema
+    return to_arrow_schema(spark.createDataFrame([], ddl).schema)
 
 
 class HttpTransport:

@@ -80,20 +80,21 @@ class HarvestRun:
         return f"{self.out_dir}/runs/run_id={self.run_id}"
 
     def details(self) -> DataFrame:
-        t = read_keyed(self.spark, self.details_path)
+        t = read_keyed(self.spark, self.details_path, _detail_schema() + ", bucket int")
         return (t.select(*DETAIL_COLUMNS) if t is not None
                 else self.spark.createDataFrame([], _detail_schema()))
 
     def failures(self) -> DataFrame:
-        t = read_keyed(self.spark, self.failures_path)
+        t = read_keyed(self.spark, self.failures_path, _failure_schema() + ", bucket int")
         return t.select(*FAILURE_COLUMNS) if t is not None else self.spark.createDataFrame([], _failure_schema())
 
     def progress(self) -> DataFrame | None:
-        t = read_keyed(self.spark, self.progress_path)
+        t = read_keyed(self.spark, self.progress_path,
+                       "source_file string, row_no bigint, outcome string, recorded_at timestamp, run_id string")
         return t.select(*PROGRESS_COLUMNS) if t is not None else None
 
     def rejected(self) -> DataFrame:
-        t = read_keyed(self.spark, self.rejected_path)
+        t = read_keyed(self.spark, self.rejected_path, "file_path string, reason string, run_id string, bucket int")
         return (t.select("file_path", "reason", "run_id") if t is not None
                 else self.spark.createDataFrame([], "file_path string, reason string, run_id string"))
 
@@ -197,8 +198,7 @@ def harvest(link_files: DataFrame, link_lines: DataFrame, transport, out_dir: st
                 .withColumn("run_id", F.lit(run.run_id))
                 .withColumn("recorded_at", F.lit(now).cast("timestamp")))
     append_table(outcomes, run.progress_path, partition_by=["run_id"])
-    run.run_progress = spark.read.parquet(run.progress_path).filter(F.col("run_id") == run.run_id) \
-        .select(*PROGRESS_COLUMNS)
+    run.run_progress = run.progress().filter(F.col("run_id") == run.run_id)
 
     if export:
         routes = route_by_source(scoped, lines)

@@ -22,8 +22,13 @@ def bucket_of(keys: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
+def read_keyed(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The table at ``path``, or None when nothing has been written there yet."""
     try:
+        if schema is not None:
+            df = spark.read.schema(schema).parquet(path)
+            df.inputFiles()  # fails when the folder does not exist
+            return df
         return spark.read.parquet(path)
     except AnalysisException:
         return None
@@ -44,30 +49,31 @@ def merge_keyed(batch: DataFrame, path: str, keys: list[str], staging_dir: str,
     """
     spark = batch.sparkSession
     cols = batch.columns
-    existing = read_keyed(spark, path)
+    schema = batch.withColumn("bucket", F.lit(0).cast("int")).schema
+    existing = read_keyed(spark, path, schema)
     staged_path = f"{staging_dir}/merge-{uuid.uuid4().hex[:12]}"
     if existing is None:
         (batch.withColumn("bucket", bucket_of(keys, buckets))
          .write.mode("errorifexists").partitionBy("bucket").parquet(path))
-        return spark.read.parquet(path).drop("bucket")
+        return spark.read.schema(schema).parquet(path).drop("bucket")
 
     current = existing.select(*cols)
     changed = batch.join(current, _same_row(batch, current, cols), "left_anti")
     changed = changed.withColumn("bucket", bucket_of(keys, buckets))
     changed.write.mode("errorifexists").parquet(staged_path)
-    changed = spark.read.parquet(staged_path)
+    changed = spark.read.schema(schema).parquet(staged_path)
     touched = [r["bucket"] for r in changed.select("bucket").distinct().collect()]
     if not touched:
-        return spark.read.parquet(path).drop("bucket")
+        return spark.read.schema(schema).parquet(path).drop("bucket")
     kept = (existing.filter(F.col("bucket").isin(touched))
             .join(changed.select(*keys), keys, "left_anti"))
     merged_path = f"{staged_path}-merged"
     kept.select(*cols, "bucket").unionByName(changed.select(*cols, "bucket")) \
         .write.mode("errorifexists").parquet(merged_path)
-    (spark.read.parquet(merged_path)
+    (spark.read.schema(schema).parquet(merged_path)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(path))
-    return spark.read.parquet(path).drop("bucket")
+    return spark.read.schema(schema).parquet(path).drop("bucket")
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
