@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, NGram, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +18,16 @@ def holdout_flag(key: str, seed: int = 17, percent: int = 25) -> F.Column:
     return F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(100)) < F.lit(percent)
 
 
-def _char_tokens(col: str) -> F.Column:
-    return F.split(F.col(col), "")
+def char_ngrams(col: str, max_n: int = 3) -> F.Column:
+    """Character 1- to ``max_n``-grams of a string, as an array."""
+    c = F.col(col)
+    n = F.length(c)
+
+    def grams_of(k: int) -> F.Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(n - k + 1, F.lit(1))),
+                           lambda i: F.concat(F.lit(f"{k}:"), F.substring(c, i, k)))
+
+    return F.concat(*[grams_of(k) for k in range(1, max_n + 1)])
 
 
 @dataclass
@@ -31,19 +39,14 @@ class TypeClassifier:
 
 
 def train_type_classifier(labelled: DataFrame, text_col: str = "name", label_col: str = "type",
-                          features: int = 1 << 18) -> PipelineModel:
+                          features: int = 1 << 16) -> PipelineModel:
     """Multinomial naive Bayes over hashed character 1- to 3-grams of the name."""
     stages = [
         StringIndexer(inputCol=label_col, outputCol="label", handleInvalid="skip"),
-        NGram(n=2, inputCol="chars", outputCol="bigrams"),
-        NGram(n=3, inputCol="chars", outputCol="trigrams"),
-        HashingTF(inputCol="chars", outputCol="f1", numFeatures=features),
-        HashingTF(inputCol="bigrams", outputCol="f2", numFeatures=features),
-        HashingTF(inputCol="trigrams", outputCol="f3", numFeatures=features),
+        HashingTF(inputCol="grams", outputCol="features", numFeatures=features),
+        NaiveBayes(modelType="multinomial", smoothing=0.1, featuresCol="features", labelCol="label"),
     ]
-    stages += [VectorAssembler(inputCols=["f1", "f2", "f3"], outputCol="features"),
-               NaiveBayes(modelType="multinomial", smoothing=0.1, featuresCol="features", labelCol="label")]
-    model = Pipeline(stages=stages).fit(labelled.withColumn("chars", _char_tokens(text_col)))
+    model = Pipeline(stages=stages).fit(labelled.withColumn("grams", char_ngrams(text_col)))
     labels = model.stages[0].labels
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)
     return PipelineModel(stages=[*model.stages, to_label])
@@ -51,9 +54,8 @@ def train_type_classifier(labelled: DataFrame, text_col: str = "name", label_col
 
 def predict_type(model: PipelineModel, rows: DataFrame, text_col: str = "name") -> DataFrame:
     """Rows with ``predicted_label`` added."""
-    scored = model.transform(rows.withColumn("chars", _char_tokens(text_col)))
-    return scored.drop("chars", "bigrams", "trigrams", "f1", "f2", "f3", "features",
-                       "rawPrediction", "probability", "prediction", "label")
+    scored = model.transform(rows.withColumn("grams", char_ngrams(text_col)))
+    return scored.drop("grams", "features", "rawPrediction", "probability", "prediction", "label")
 
 
 def poi_type_classifier(stored: DataFrame, model_path: str | None = None,
