@@ -16,3 +16,12 @@ inside tasks only for HTML repair and real HTTP requests.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run inside tasks (HTML repair, sketches, user functions)
+# are shipped with the task, so executors need no installed copy of the
+# package. Installing it on executors (or --py-files) works as well.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

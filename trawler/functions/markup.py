@@ -209,11 +209,15 @@ def repair_markup(text: str | None) -> str | None:
     return parser.result()
 
 
-@F.pandas_udf(T.StringType())
-def _repair_udf(texts: pd.Series) -> pd.Series:
+def _repair_series(texts: pd.Series) -> pd.Series:
     return texts.map(repair_markup, na_action="ignore").astype(object).where(texts.notna(), None)
 
 
+# Declared non-deterministic only so that the optimizer never copies the call
+# into a pushed-down filter: each page is repaired exactly once.
+_repair_udf = F.pandas_udf(_repair_series, T.StringType()).asNondeterministic()
+
+
 def repair_html(text: Column | str) -> Column:
     """Column expression: HTML text to well-formed XML (null for null or empty text)."""
     return _repair_udf(F.col(text) if isinstance(text, str) else text)

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from trawler.functions.text import PHONE_PLACEHOLDER, col_of
-from trawler.functions.xpath import xpath_first_text
+from trawler.functions.xpath import xpath_first_texts
 
 # XPath of each field on a POI detail page.
 NAME_PATH = "//div[@class='POILeftA']/h1/text()"
@@ -36,15 +36,13 @@ def poi_record(xml: Column | str, keep_placeholder: bool = False) -> Column:
     A page without POI markup gives a record of six empty strings.
     """
     xml = col_of(xml)
+    name, city, district, street, phone, kind = xpath_first_texts(
+        xml, [NAME_PATH, CITY_PATH, DISTRICT_PATH, STREET_PATH, PHONE_PATH, TYPE_PATH])
     record = F.struct(
-        xpath_first_text(xml, NAME_PATH).alias("name"),
-        F.struct(
-            xpath_first_text(xml, CITY_PATH).alias("city"),
-            xpath_first_text(xml, DISTRICT_PATH).alias("district"),
-            xpath_first_text(xml, STREET_PATH).alias("street"),
-        ).alias("address"),
-        clean_phone(xpath_first_text(xml, PHONE_PATH), keep_placeholder).alias("phone_number"),
-        xpath_first_text(xml, TYPE_PATH).alias("type"),
+        name.alias("name"),
+        F.struct(city.alias("city"), district.alias("district"), street.alias("street")).alias("address"),
+        clean_phone(phone, keep_placeholder).alias("phone_number"),
+        kind.alias("type"),
     )
     return F.when(xml.isNotNull(), record)
 

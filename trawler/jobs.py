@@ -136,7 +136,7 @@ def fetch_cost_by_file(spark, folder, delay: float = FE.RETRY_DELAY_SECONDS) ->
 
 def _good_urls(t: LinkTables, per_url: DataFrame) -> DataFrame:
     pages = P.answered_pages(t.responses, per_url.select("url"))
-    return pages.filter(F.col("ok") & F.col("name").isNotNull())
+    return pages.filter(F.col("ok") & F.col("error").isNull())
 
 
 def fetch_outcome_by_host(spark, folder) -> DataFrame:

@@ -12,6 +12,7 @@ from trawler.functions.body import decode_body, invalid_sequence_count, is_valid
 from trawler.functions.markup import repair_html
 from trawler.functions.poi import flat_poi_columns, poi_record
 from trawler.functions.xpath import check_xpath, xpath_first_text, xpath_matches
+from trawler.session import spread_for_cpu
 
 
 def with_markup(pages: DataFrame, body_col: str = "body") -> DataFrame:
@@ -26,17 +27,23 @@ def with_markup(pages: DataFrame, body_col: str = "body") -> DataFrame:
 
 
 def poi_records(pages: DataFrame, keys: list[str], body_col: str = "body",
-                keep_placeholder: bool = False) -> DataFrame:
-    """``keys + poi, error``: the nested POI record of each page, or the parse error."""
+                keep_placeholder: bool = False, with_size: bool = False) -> DataFrame:
+    """``keys + poi, error``: the nested POI record of each page, or the parse error.
+
+    ``keys`` may include any columns to carry through; ``with_size`` adds
+    ``body_bytes``.
+    """
     parsed = with_markup(pages.select(*keys, body_col), body_col)
-    return parsed.select(*keys,
+    size = [F.octet_length(body_col).cast("long").alias("body_bytes")] if with_size else []
+    return parsed.select(*keys, *size,
                          F.when(F.col("parse_error").isNull(),
                                 poi_record(F.col("xml"), keep_placeholder)).alias("poi"),
                          F.col("parse_error").alias("error"))
 
 
 def successful_answers(responses: DataFrame) -> DataFrame:
-    return responses.filter(F.col("status") == 200).select("url", "attempt", "body")
+    """Status-200 answers, spread over all cores for the per-page work that follows."""
+    return spread_for_cpu(responses.filter(F.col("status") == 200).select("url", "attempt", "body"))
 
 
 def extract_poi_records(responses: DataFrame) -> DataFrame:
@@ -137,7 +144,7 @@ def pages_heading_extract(pages: DataFrame) -> DataFrame:
     ``pages``: ``page_id, html``. Both fields are null for a null page.
     """
     xml = repair_html(F.col("html"))
-    doc = pages.select("page_id", "html", xml.alias("xml"))
+    doc = spread_for_cpu(pages.select("page_id", "html")).select("page_id", "html", xml.alias("xml"))
     return doc.select(
         "page_id",
         F.when(F.col("html").isNotNull(), F.coalesce(xpath_first_text("xml", "//article/h1/text()"),

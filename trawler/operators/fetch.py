@@ -118,13 +118,23 @@ class StoredResponses:
                    .withColumn("attempt_statuses",
                                F.coalesce(F.col("attempt_statuses"),
                                           F.array_repeat(F.lit(None).cast("int"), made))))
+        # Bodies move once, hash-partitioned by URL into the configured number
+        # of shuffle partitions; copies of an answer collapse inside each
+        # partition, and the join on URL reuses the same partitioning, so
+        # page parsing downstream runs in that many tasks.
+        n_parts = int(self.responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         bodies = (self.responses
                   .filter((F.col("status") == 200) & (F.col("attempt") >= first_attempt)
                           & (F.col("attempt") < first_attempt + made))
-                  .select("url", F.col("attempt").alias("first_ok"), "body")
-                  .dropDuplicates(["url", "first_ok"]))
-        return (answers.join(bodies, ["url", "first_ok"], "left")
-                .select(*ANSWER_COLUMNS, "body"))
+                  .select(F.col("url").alias("body_url"), F.col("attempt").alias("body_attempt"), "body")
+                  .repartition(n_parts, "body_url")
+                  .dropDuplicates(["body_url", "body_attempt"]))
+        # Successes are joined onto the bodies (which keep their partitioning);
+        # failures carry no body and are added without a join.
+        on = (F.col("url") == F.col("body_url")) & (F.col("first_ok") == F.col("body_attempt"))
+        with_body = bodies.join(answers.filter(F.col("ok")), on, "inner").select(*ANSWER_COLUMNS, "body")
+        without = answers.filter(~F.col("ok")).select(*ANSWER_COLUMNS, F.lit(None).cast("binary").alias("body"))
+        return with_body.unionByName(without)
 
 
 @dataclass

@@ -131,7 +131,7 @@ def extract_fetched(fetched: Fetched, store_dir: str | None = None) -> DataFrame
 
 def split_outcomes(joined: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Detail rows and failure rows of fetched-and-extracted rows."""
-    good = F.col("ok") & F.col("extract_error").isNull() & F.col("name").isNotNull()
+    good = F.col("ok") & F.col("extract_error").isNull()
     details = joined.filter(good).select(*DETAIL_COLUMNS)
     failures = (joined.filter(~good)
                 .select(*KEY, "link",

@@ -74,3 +74,21 @@ def store(df: DataFrame, path: str, partition_by: list[str] | None = None) -> Da
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Make sure CPU-heavy per-row work runs in at least as many tasks as there are cores.
+
+    A small input (one Parquet file, one row group) can arrive in a single
+    partition, which would leave every core but one idle during HTML repair
+    and XPath evaluation. Large inputs already have enough partitions and
+    pass through unchanged, so no shuffle is added at scale.
+
+    Use it on inputs read straight from files: their partition count is known
+    without running anything, whereas asking a plan with shuffles would run
+    its upstream stages.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -26,19 +26,24 @@ def number_lines(link_lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES)
     """Data records of every file with their 1-based ``row_no``.
 
     The header (line 1) and wholly empty lines take no number; copies of a
-    line (same file and line number) count once. Output:
-    ``file_path, line_no, row_no, line, written_at``.
+    line (same file and line number) count once. Each line is split into
+    its CSV ``fields`` once, before the shuffle, so later expressions reuse
+    the split instead of re-parsing the line. Output:
+    ``file_path, line_no, row_no, fields, written_at``.
     """
     block = F.floor(F.col("line_no") / F.lit(block_lines)).cast("long")
     in_block = Window.partitionBy("file_path", "block").orderBy("line_no")
-    lines = (link_lines.filter(F.col("line_no") > 1)
-             .select("file_path", "line_no", "line", "written_at")
-             .withColumn("block", block)
+    data = (link_lines.filter(F.col("line_no") > 1)
+            .withColumn("block", block)
+            .withColumn("is_record", (F.col("line") != "").cast("long")))
+    lines = (data.select("file_path", "line_no", csv_fields("line").alias("fields"), "written_at", "block",
+                         "is_record")
              .withColumn("prev_line_no", F.lag("line_no").over(in_block))
              .filter(F.col("prev_line_no").isNull() | (F.col("prev_line_no") != F.col("line_no")))
-             .withColumn("is_record", (F.col("line") != "").cast("long"))
              .withColumn("records_so_far",
                          F.sum("is_record").over(in_block.rowsBetween(Window.unboundedPreceding, 0))))
+    # Counting per block reuses the partitioning of the windowed lines, so
+    # the lines are shuffled once; only one small row per block moves again.
     per_block = (lines.groupBy("file_path", "block").agg(F.sum("is_record").alias("n_block"))
                  .withColumn("records_before",
                              F.coalesce(F.sum("n_block").over(
@@ -49,7 +54,7 @@ def number_lines(link_lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES)
             .join(per_block, ["file_path", "block"])
             .select("file_path", "line_no",
                     (F.col("records_before") + F.col("records_so_far")).cast("long").alias("row_no"),
-                    "line", "written_at"))
+                    "fields", "written_at"))
 
 
 def number_link_rows(link_files: DataFrame, link_lines: DataFrame,
@@ -64,7 +69,7 @@ def number_link_rows(link_files: DataFrame, link_lines: DataFrame,
     files = accepted_files(link_files, link_lines, roots).select("file_path", "link_position")
     numbered = number_lines(link_lines).join(files, "file_path")
     cols = [F.col("file_path").alias("source_file"), "row_no",
-            field_at(csv_fields("line"), F.col("link_position")).alias("link")]
+            field_at(F.col("fields"), F.col("link_position")).alias("link")]
     if keep_line:
         cols += ["line_no", "written_at"]
     return numbered.select(*cols)
