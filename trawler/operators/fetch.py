@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawler.functions.text import request_url
+from trawler.functions.sql_text import URL_OUTCOMES_CTE
 
 MAX_ATTEMPTS = 3
 RETRY_DELAY_SECONDS = 1.0
@@ -182,3 +183,7 @@ def attempt_log(fetched: Fetched) -> DataFrame:
             .select("source_file", "row_no", (F.col("pos") + 1).cast("int").alias("attempt"), "url",
                     F.col("status").cast("int").alias("status"),
                     F.coalesce(F.col("status") == 200, F.lit(False)).alias("success")))
+
+
+# Reference SQL (DuckDB, tables as views named after them).
+URL_FETCH_OUTCOMES_SQL = f"WITH {URL_OUTCOMES_CTE} SELECT url, ok, attempts, final_status FROM outcomes_"

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from trawler.functions.poi import DETAIL_FIELDS, flat_poi_columns
 from trawler.operators.extract import poi_records
 from trawler.operators.fetch import Fetched, fetch_with_retry
-from trawler.session import store
+from trawler.session import spread_for_cpu, store
 from trawler.sinks.csv_export import read_detail_csv, write_detail_csv
 from trawler.sinks.keyed import append_table, merge_keyed, read_keyed
 from trawler.sources.link_files import file_info, list_link_files, route_by_source
@@ -122,7 +122,7 @@ def extract_fetched(fetched: Fetched, store_dir: str | None = None) -> DataFrame
     Pages are parsed once per URL (not once per row): ``url, poi, error``
     is computed over the stored answers and joined back to the rows.
     """
-    records = poi_records(fetched.pages.filter(F.col("ok")), ["url"])
+    records = poi_records(spread_for_cpu(fetched.pages.filter(F.col("ok"))), ["url"])
     records = records.select("url", *flat_poi_columns("poi"), F.col("error").alias("extract_error"))
     if store_dir:
         records = store(records, f"{store_dir}/records")

@@ -14,10 +14,11 @@ from pyspark.sql.window import Window
 from trawler.functions.csv_fields import csv_fields, strip_bom
 from trawler.functions.poi import DETAIL_FIELDS
 from trawler.functions.text import is_blank_link, request_url, url_host
-from trawler.operators.fetch import RETRY_DELAY_SECONDS
+from trawler.operators.fetch import MAX_ATTEMPTS, RETRY_DELAY_SECONDS
 from trawler.sources.link_files import accepted_files, basename, file_info, list_link_files
 from trawler.sources.link_rows import drop_blank_links, number_link_rows
 from trawler.sources.progress import KEY, legacy_log_offsets, latest_progress
+from trawler.functions.sql_text import LINK_ROWS_CTE, URL_OUTCOMES_CTE, is_blank, request_url as sql_request_url
 
 
 def _n(cond) -> F.Column:
@@ -67,7 +68,9 @@ def fetch_cost_by_file(link_files: DataFrame, link_lines: DataFrame, outcomes: D
     per_file_url = (rows.withColumn("url", F.when(~blank, request_url(F.col("link"))))
                     .groupBy("source_file", "url")
                     .agg(F.count(F.lit(1)).alias("n"), _n(blank).alias("n_blank")))
-    priced = per_file_url.join(outcomes.select("url", "attempts"), "url", "left")
+    # A URL the server never answered still costs every attempt.
+    priced = (per_file_url.join(outcomes.select("url", "attempts"), "url", "left")
+              .withColumn("attempts", F.coalesce(F.col("attempts"), F.lit(MAX_ATTEMPTS))))
     stats = priced.groupBy("source_file").agg(
         F.sum("n").cast("long").alias("n_rows"),
         F.sum("n_blank").cast("long").alias("n_blank"),
@@ -241,3 +244,83 @@ def late_responses(responses: DataFrame) -> DataFrame:
             .select("url", "attempt", "fetched_at", "prev_fetched_at",
                     ((F.unix_micros("prev_fetched_at") - F.unix_micros("fetched_at")) / F.lit(1e6))
                     .alias("lag_seconds")))
+
+
+# Reference SQL (DuckDB, tables as views named after them) for the reports above.
+DUPLICATE_LINKS_SQL = f"""WITH {LINK_ROWS_CTE}
+SELECT url, count(*) AS n_rows, count(DISTINCT source_file) AS n_files FROM nonblank_
+GROUP BY url HAVING count(*) >= 2"""
+
+TOP_LINKS_SQL = f"""WITH {LINK_ROWS_CTE}, counts_ AS (SELECT url, count(*) AS n_rows FROM nonblank_ GROUP BY url)
+SELECT CAST(row_number() OVER (ORDER BY n_rows DESC, url) AS INTEGER) AS rank, url, n_rows
+FROM counts_ ORDER BY rank LIMIT 20"""
+
+ATTEMPTS_HISTOGRAM_SQL = f"""WITH {LINK_ROWS_CTE}, {URL_OUTCOMES_CTE}
+SELECT CAST(coalesce(o.attempts, 3) AS INTEGER) AS attempts, coalesce(o.ok, false) AS ok, count(*) AS n_rows
+FROM nonblank_ n LEFT JOIN outcomes_ o ON o.url = n.url GROUP BY 1, 2"""
+
+FETCH_COST_BY_FILE_SQL = f"""WITH {LINK_ROWS_CTE}, {URL_OUTCOMES_CTE},
+rows_ AS (SELECT source_file, row_no, {is_blank('link')} AS blank, {sql_request_url('link')} AS url FROM link_rows_),
+priced_ AS (SELECT r.*, CASE WHEN r.blank THEN 0 ELSE coalesce(o.attempts, 3) END AS n_req
+            FROM rows_ r LEFT JOIN outcomes_ o ON o.url = r.url)
+SELECT a.file_path AS source_file, count(p.row_no) AS n_rows, count(p.row_no) FILTER (WHERE p.blank) AS n_blank,
+  coalesce(sum(p.n_req), 0) AS n_requests,
+  CAST(coalesce(sum(CASE WHEN p.n_req > 0 THEN p.n_req - 1 ELSE 0 END), 0) AS DOUBLE) AS wait_seconds
+FROM accepted_ a LEFT JOIN priced_ p ON p.source_file = a.file_path GROUP BY a.file_path"""
+
+FILE_PROGRESS_STATUS_SQL = f"""WITH {LINK_ROWS_CTE},
+done_ AS (SELECT DISTINCT source_file, row_no FROM run_progress),
+rows_ AS (SELECT r.source_file, r.row_no, {is_blank('r.link')} AS blank, d.row_no IS NOT NULL AS is_done
+          FROM link_rows_ r LEFT JOIN done_ d ON d.source_file = r.source_file AND d.row_no = r.row_no),
+last_ AS (SELECT file_path, max(written_at) AS last_written_at FROM link_lines GROUP BY file_path)
+SELECT a.file_path AS source_file, count(x.row_no) AS n_rows, count(x.row_no) FILTER (WHERE x.blank) AS n_blank,
+  count(x.row_no) FILTER (WHERE x.is_done) AS n_done,
+  count(x.row_no) FILTER (WHERE NOT x.is_done AND NOT x.blank) AS n_pending,
+  max(l.last_written_at) AS last_written_at
+FROM accepted_ a LEFT JOIN rows_ x ON x.source_file = a.file_path LEFT JOIN last_ l ON l.file_path = a.file_path
+GROUP BY a.file_path"""
+
+STALE_PROGRESS_SQL = f"""WITH {LINK_ROWS_CTE},
+keys_ AS (SELECT DISTINCT source_file, row_no FROM run_progress),
+checked_ AS (
+  SELECT k.source_file, k.row_no,
+    CASE WHEN f.file_path IS NULL THEN 'missing_file' WHEN r.row_no IS NULL THEN 'missing_row'
+         WHEN {is_blank('r.link')} THEN 'blank_link' END AS reason
+  FROM keys_ k LEFT JOIN link_files f ON f.file_path = k.source_file
+  LEFT JOIN link_rows_ r ON r.source_file = k.source_file AND r.row_no = k.row_no)
+SELECT source_file, row_no, reason FROM checked_ WHERE reason IS NOT NULL"""
+
+GROWN_FILES_SQL = f"""WITH {LINK_ROWS_CTE},
+last_ AS (SELECT source_file, max(recorded_at) AS last_recorded_at FROM run_progress GROUP BY source_file)
+SELECT r.source_file, l.last_recorded_at, count(*) AS n_new, min(r.row_no) AS first_new_row_no
+FROM link_rows_ r JOIN last_ l ON l.source_file = r.source_file
+WHERE r.written_at > l.last_recorded_at GROUP BY r.source_file, l.last_recorded_at"""
+
+HEADER_LAYOUTS_SQL = f"""WITH {LINK_ROWS_CTE},
+joined_ AS (SELECT file_path, string_agg(fld, ',' ORDER BY k) AS header FROM header_fields_ GROUP BY file_path),
+files_ AS (
+  SELECT h.file_path, coalesce(j.header, '') AS header, starts_with(l.line, chr(65279)) AS bom, p.pos
+  FROM headers_ h JOIN lines_ l ON l.file_path = h.file_path AND l.line_no = 1
+  LEFT JOIN joined_ j ON j.file_path = h.file_path LEFT JOIN link_pos_ p ON p.file_path = h.file_path
+  WHERE h.file_path IN (SELECT file_path FROM link_files)),
+counts_ AS (SELECT source_file, count(*) AS n FROM link_rows_ GROUP BY source_file)
+SELECT header, CAST(min(pos) AS INTEGER) AS link_position, count(*) AS n_files,
+  count(*) FILTER (WHERE bom) AS n_bom, coalesce(sum(n), 0) AS n_rows
+FROM files_ f LEFT JOIN counts_ c ON c.source_file = f.file_path GROUP BY header"""
+
+SHARED_LEGACY_LOGS_SQL = f"""WITH {LINK_ROWS_CTE},
+logs_ AS (SELECT DISTINCT links_root, log_name FROM done_logs)
+SELECT g.links_root, g.log_name, count(*) AS n_files, list_sort(list(a.file_path)) AS files
+FROM logs_ g JOIN accepted_ a ON starts_with(a.file_path, g.links_root || '/')
+  AND g.log_name = 'done_' || regexp_extract(a.file_path, '[^/]*$') || '.log'
+GROUP BY g.links_root, g.log_name HAVING count(*) >= 2"""
+
+RESPONSE_DUPLICATES_SQL = """SELECT url, attempt, count(*) AS n_copies FROM responses
+GROUP BY url, attempt HAVING count(*) >= 2"""
+
+LATE_RESPONSES_SQL = """WITH d_ AS (SELECT url, attempt, max(fetched_at) AS fetched_at FROM responses GROUP BY url, attempt),
+p_ AS (SELECT url, attempt, fetched_at, max(fetched_at) OVER (
+         PARTITION BY url ORDER BY attempt ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_fetched_at
+       FROM d_)
+SELECT url, attempt, fetched_at, prev_fetched_at, (epoch_us(prev_fetched_at) - epoch_us(fetched_at)) / 1e6 AS lag_seconds
+FROM p_ WHERE fetched_at < prev_fetched_at"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from trawler.functions.csv_fields import BOM, csv_fields, strip_bom
+from trawler.functions.sql_text import LINK_ROWS_CTE
 
 LINK_COLUMN = "link"
 
@@ -106,3 +107,16 @@ def route_by_source(link_files: DataFrame, link_lines: DataFrame,
                                F.concat(plain, F.lit("."), F.substring(F.sha2(F.col("file_path"), 256), 1, 16)))
                         .otherwise(plain))
             .select(F.col("file_path").alias("source_file"), "basename", "collides", "export_name"))
+
+
+# Reference SQL (DuckDB, tables as views named after them) for the queries above.
+LIST_LINK_FILES_SQL = "SELECT file_path, regexp_extract(file_path, '[^/]*$') AS basename FROM link_files"
+
+REJECT_LINK_FILES_SQL = f"""WITH {LINK_ROWS_CTE}
+SELECT f.file_path,
+  CASE WHEN f.file_path IN (SELECT file_path FROM link_lines) THEN 'no_link_column' ELSE 'empty' END AS reason
+FROM link_files f WHERE f.file_path NOT IN (SELECT file_path FROM accepted_)"""
+
+ROUTE_COLLISIONS_SQL = f"""WITH {LINK_ROWS_CTE},
+named_ AS (SELECT file_path, regexp_extract(file_path, '[^/]*$') AS basename FROM accepted_)
+SELECT file_path AS source_file, basename, count(*) OVER (PARTITION BY basename) > 1 AS collides FROM named_"""

@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 from trawler.functions.csv_fields import csv_fields, field_at
 from trawler.functions.text import has_ws_edge, is_blank_link, is_na_token, is_ws_only
 from trawler.sources.link_files import accepted_files
+from trawler.functions.sql_text import LINK_ROWS_CTE, WS_SQL, is_blank
 
 DEFAULT_BLOCK_LINES = 1 << 16
 
@@ -109,3 +110,24 @@ def link_quality_by_file(link_files: DataFrame, link_lines: DataFrame,
     files = accepted_files(link_files, link_lines, roots).select(F.col("file_path").alias("source_file"))
     counts = ["n_rows", "n_null", "n_whitespace", "n_na_token", "n_padded", "n_fragment", "n_upper_scheme"]
     return files.join(stats, "source_file", "left").na.fill(0, counts).select("source_file", *counts)
+
+
+# Reference SQL (DuckDB, tables as views named after them) for the queries above.
+NUMBER_LINK_ROWS_SQL = f"WITH {LINK_ROWS_CTE} SELECT source_file, row_no, link FROM link_rows_"
+
+SCAN_LINKS_SQL = f"WITH {LINK_ROWS_CTE} SELECT source_file, link FROM link_rows_"
+
+DROP_BLANK_LINKS_SQL = f"WITH {LINK_ROWS_CTE} SELECT source_file, row_no, link FROM nonblank_"
+
+LINK_QUALITY_BY_FILE_SQL = f"""WITH {LINK_ROWS_CTE},
+rows_ AS (SELECT *, {is_blank('link')} AS blank, split_part(link, '://', 1) AS scheme FROM link_rows_)
+SELECT a.file_path AS source_file, count(r.row_no) AS n_rows,
+  count(r.row_no) FILTER (WHERE r.link IS NULL) AS n_null,
+  count(r.row_no) FILTER (WHERE r.link IS NOT NULL AND trim(r.link, {WS_SQL}) = '') AS n_whitespace,
+  count(r.row_no) FILTER (WHERE r.blank AND r.link IS NOT NULL AND trim(r.link, {WS_SQL}) <> '') AS n_na_token,
+  count(r.row_no) FILTER (WHERE NOT r.blank AND trim(r.link, {WS_SQL}) <> r.link) AS n_padded,
+  count(r.row_no) FILTER (WHERE NOT r.blank AND contains(r.link, '#')) AS n_fragment,
+  count(r.row_no) FILTER (WHERE NOT r.blank AND contains(r.link, '://') AND lower(r.scheme) <> r.scheme)
+    AS n_upper_scheme
+FROM accepted_ a LEFT JOIN rows_ r ON r.source_file = a.file_path
+GROUP BY a.file_path"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trawler.functions.text import strip_ws
+from trawler.functions.sql_text import LINK_ROWS_CTE, WS_SQL
 
 KEY = ["source_file", "row_no"]
 
@@ -79,3 +80,43 @@ def legacy_log_offsets(done_logs: DataFrame) -> DataFrame:
                  F.countDistinct(numeric).alias("n_distinct"))
             .withColumn("offset", log_offset(F.col("last_line")))
             .select("links_root", "log_name", "last_line", "offset", "n_lines", "n_distinct"))
+
+
+# Reference SQL (DuckDB, tables as views named after them) for the queries above.
+LATEST_PROGRESS_SQL = """WITH ranked_ AS (
+  SELECT source_file, row_no, outcome, row_number() OVER (
+    PARTITION BY source_file, row_no ORDER BY recorded_at DESC, (outcome = 'ok') DESC) AS rn
+  FROM run_progress),
+agg_ AS (
+  SELECT source_file, row_no, count(*) AS n_entries, min(recorded_at) AS first_recorded_at,
+         max(recorded_at) AS last_recorded_at
+  FROM run_progress GROUP BY source_file, row_no)
+SELECT a.source_file, a.row_no, r.outcome, a.n_entries, a.first_recorded_at, a.last_recorded_at
+FROM agg_ a JOIN ranked_ r ON r.source_file = a.source_file AND r.row_no = a.row_no AND r.rn = 1"""
+
+READ_PROGRESS_OFFSETS_SQL = """WITH per_row_ AS (
+  SELECT source_file, row_no, bool_or(outcome = 'ok') AS ok FROM run_progress GROUP BY source_file, row_no)
+SELECT source_file, max(row_no) AS max_row_no, count(*) AS n_done, count(*) FILTER (WHERE ok) AS n_ok,
+       count(*) FILTER (WHERE NOT ok) AS n_failed_only
+FROM per_row_ GROUP BY source_file"""
+
+PROGRESS_BY_DAY_SQL = """SELECT CAST(timezone('UTC', recorded_at) AS DATE) AS day,
+  count(*) FILTER (WHERE outcome = 'ok') AS n_ok, count(*) FILTER (WHERE outcome = 'failed') AS n_failed,
+  count(DISTINCT (source_file, row_no)) AS n_rows, count(DISTINCT run_id) AS n_runs
+FROM run_progress GROUP BY 1"""
+
+LEGACY_LOG_OFFSETS_SQL = f"""WITH logs_ AS (SELECT DISTINCT links_root, log_name, line_no, line FROM done_logs),
+per_log_ AS (
+  SELECT links_root, log_name, arg_max(line, line_no) AS last_line, count(*) AS n_lines,
+    count(DISTINCT CASE WHEN regexp_matches(trim(line, {WS_SQL}), '^[0-9]+$')
+                        THEN CAST(trim(line, {WS_SQL}) AS HUGEINT) END) AS n_distinct
+  FROM logs_ GROUP BY links_root, log_name)
+SELECT links_root, log_name, last_line,
+  CASE WHEN regexp_matches(trim(last_line, {WS_SQL}), '^[0-9]+$') THEN CAST(trim(last_line, {WS_SQL}) AS BIGINT)
+       ELSE 0 END AS "offset",
+  n_lines, n_distinct
+FROM per_log_"""
+
+SKIP_DONE_ROWS_SQL = f"""WITH {LINK_ROWS_CTE}
+SELECT r.source_file, r.row_no, r.link FROM link_rows_ r
+WHERE NOT EXISTS (SELECT 1 FROM run_progress p WHERE p.source_file = r.source_file AND p.row_no = r.row_no)"""
