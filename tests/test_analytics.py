@@ -1,5 +1,8 @@
+import contextlib
+import io
 import itertools
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -153,3 +156,43 @@ def test_extracted_records_match_markup_oracle(spark, sf001):
             assert got[(url, attempt)] == m.group(1).strip()
             checked += 1
     assert checked > 100
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_page_headings_match_regex_oracle(spark, data_root, which):
+    # The first h1 after <article>, with HTML5 character references decoded.
+    import html
+    import re
+
+    import pandas as pd
+    from trawler.functions.text import WS
+    folder = f"{data_root}/{which}"
+    got = {r.page_id: (r.heading, r.nav_second) for r in jobs.pages_heading_extract(spark, folder).collect()}
+    pdf = pd.read_parquet(f"{folder}/pages.parquet")
+    for pid, page in zip(pdf.page_id, pdf.html):
+        if page is None:
+            assert got[pid] == (None, None)
+            continue
+        m = re.search(r"<article[^>]*>.*?<h1>([^<]*)", page, re.S)
+        assert got[pid][0] == (html.unescape(m.group(1)).strip(WS) if m else "")
+
+
+def _plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+def test_numbering_is_shuffled_by_file_and_block(spark, sf001):
+    from trawler.sources.link_rows import number_lines
+    from trawler.tables import LinkTables
+    plan = _plan(number_lines(LinkTables(spark, sf001).link_lines))
+    assert re.search(r"hashpartitioning\(file_path#\d+L?, block#\d+L?", plan)
+    assert "ReadSchema: struct<file_path:string,line_no:bigint,line:string,written_at" in plan
+
+
+def test_outcome_report_prunes_body_column(spark, sf001):
+    plan = _plan(jobs.url_fetch_outcomes(spark, sf001))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert scans and all("body" not in line.split("ReadSchema")[-1] for line in scans)
