@@ -199,8 +199,9 @@ def validate_xpath_rules(spark, folder) -> DataFrame:
 def xpath_extract(spark, folder, rule_set: str = DEFAULT_RULE_SET) -> DataFrame:
     t = _tables(spark, folder)
     rules = X.valid_rules(spark, t.extract_rules, rule_set)
-    pages = X.with_markup(X.successful_answers(t.responses).dropDuplicates(["url", "attempt"]))
-    return X.xpath_extract(pages, rules, ["url", "attempt"])
+    # Copies of an answer are identical: collapse them after extraction, where rows are small.
+    pages = X.with_markup(X.successful_answers(t.responses))
+    return X.xpath_extract(pages, rules, ["url", "attempt"]).dropDuplicates(["url", "attempt", "field", "xpath"])
 
 
 def pages_heading_extract(spark, folder) -> DataFrame:

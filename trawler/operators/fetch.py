@@ -123,7 +123,8 @@ class StoredResponses:
         # of shuffle partitions; copies of an answer collapse inside each
         # partition, and the join on URL reuses the same partitioning, so
         # page parsing downstream runs in that many tasks.
-        n_parts = int(self.responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spark = self.responses.sparkSession
+        n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
         bodies = (self.responses
                   .filter((F.col("status") == 200) & (F.col("attempt") >= first_attempt)
                           & (F.col("attempt") < first_attempt + made))
