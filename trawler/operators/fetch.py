@@ -164,6 +164,9 @@ def fetch_with_retry(rows: DataFrame, transport, store_dir: str | None = None) -
     from trawler.session import store
 
     req = rows.select("source_file", "row_no", "link", request_url(F.col("link")).alias("url"))
+    if store_dir:
+        # The rows feed both the distinct URLs and the per-row outcomes: compute them once.
+        req = store(req, f"{store_dir}/requests")
     pages = transport.answer(req.select("url").distinct())
     if store_dir:
         pages = store(pages, f"{store_dir}/pages")
