@@ -189,3 +189,63 @@ def test_harvest_resume_and_restart(spark, sf001, tmp_path):
     assert progress.groupBy("source_file", "row_no").count().filter("count > 1").count() == 0
     n_attempted = drop_blank_links(number_link_rows(t.link_files, t.link_lines)).count()
     assert progress.count() == n_attempted
+
+
+def test_http_transport_with_scripted_session(spark):
+    from trawler.operators.retry import HttpTransport
+
+    def factory():
+        # An in-process stand-in for the web: made-up answers per URL, one per attempt.
+        script = {
+            "http://s/ok": [200],
+            "http://s/flaky": [500, "reset", 200],
+            "http://s/gone": [404, 404, 404, 200],
+            "http://s/down": ["reset", "reset", "reset"],
+        }
+
+        class Answer:
+            def __init__(self, status, url):
+                self.status_code = status
+                self.content = f"<p>{url}</p>".encode()
+
+        class Session:
+            def __init__(self):
+                self.calls = {}
+
+            def get(self, url, headers=None, timeout=None):
+                assert timeout is not None and "Mozilla" in headers["User-Agent"]
+                n = self.calls.get(url, 0)
+                self.calls[url] = n + 1
+                step = script[url][n]
+                if step == "reset":
+                    raise ConnectionError("connection reset")
+                return Answer(step, url)
+
+        return Session()
+
+    urls = spark.createDataFrame([(u,) for u in ["http://s/ok", "http://s/flaky", "http://s/gone", "http://s/down"]],
+                                 "url string")
+    got = {r.url: r for r in HttpTransport(max_in_flight=2, delay=0.0, session_factory=factory)
+           .answer(urls).collect()}
+    assert (got["http://s/ok"].ok, got["http://s/ok"].attempts, got["http://s/ok"].body) == (True, 1, b"<p>http://s/ok</p>")
+    assert (got["http://s/flaky"].ok, got["http://s/flaky"].attempts) == (True, 3)
+    assert got["http://s/flaky"].attempt_statuses == [500, None, 200]
+    assert (got["http://s/gone"].ok, got["http://s/gone"].attempts, got["http://s/gone"].status) == (False, 3, 404)
+    assert got["http://s/gone"].body is None and got["http://s/gone"].error
+    assert (got["http://s/down"].ok, got["http://s/down"].status) == (False, None)
+    assert "reset" in got["http://s/down"].error
+
+
+def test_map_with_retry_counts_attempts(spark):
+    from trawler.operators.retry import map_with_retry
+
+    def shout(value):
+        if value is None or "bad" in value:
+            raise ValueError("cannot shout")
+        return value.upper()
+
+    df = spark.createDataFrame([(1, "ok"), (2, "bad one"), (3, None)], "k long, v string")
+    got = {r.k: r for r in map_with_retry(df, shout, "v", ["k"], "string", retries=2).collect()}
+    assert (got[1].result, got[1].attempts, got[1].error) == ("OK", 1, None)
+    assert got[2].result is None and got[2].attempts == 3 and "ValueError" in got[2].error
+    assert got[3].attempts == 3

@@ -7,7 +7,7 @@ A *transport* answers a table of distinct request URLs with one row per URL:
 * :class:`StoredResponses` replays a table of recorded server answers
   (``url, attempt, status, body, error``): the n-th request of a URL gets
   the row with attempt n. Fetching is then a join, planned by Catalyst.
-* :class:`trawler.operators.http.HttpTransport` makes real requests inside
+* :class:`trawler.operators.retry.HttpTransport` makes real requests inside
   tasks, with the number of requests in flight capped.
 
 :func:`fetch_with_retry` asks the transport once per distinct URL, stores
