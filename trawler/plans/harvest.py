@@ -94,8 +94,8 @@ class HarvestRun:
         return t.select(*PROGRESS_COLUMNS) if t is not None else None
 
     def rejected(self) -> DataFrame:
-        t = read_keyed(self.spark, self.rejected_path, "file_path string, reason string, run_id string, bucket int")
-        return (t.select("file_path", "reason", "run_id") if t is not None
+        t = read_keyed(self.spark, self.rejected_path, "file_path string, reason string, run_id string")
+        return (t.select("file_path", "reason", "run_id").dropDuplicates(["file_path", "run_id"]) if t is not None
                 else self.spark.createDataFrame([], "file_path string, reason string, run_id string"))
 
     def exports(self, routes: DataFrame) -> DataFrame:
@@ -162,10 +162,10 @@ def harvest(link_files: DataFrame, link_lines: DataFrame, transport, out_dir: st
     files = list_link_files(link_files, roots)
     if file_path is not None:
         files = files.filter(F.col("file_path") == file_path)
-    info = store(file_info(files, link_lines), f"{run.run_dir}/files")
-    rejected = info.filter(F.col("reason").isNotNull()).select("file_path", "reason")
-    merge_keyed(rejected.withColumn("run_id", F.lit(run.run_id)), run.rejected_path, ["file_path", "run_id"],
-                run.run_dir, buckets=8)
+    # Each run has its own id, so its rejected files never collide with earlier ones: append.
+    rejected = (file_info(files, link_lines).filter(F.col("reason").isNotNull())
+                .select("file_path", "reason", F.lit(run.run_id).alias("run_id")))
+    append_table(rejected, run.rejected_path)
 
     scoped = link_files.join(files.select("file_path"), "file_path", "left_semi")
     lines = link_lines.join(files.select("file_path"), "file_path", "left_semi")

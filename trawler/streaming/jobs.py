@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trawler.functions.text import status_class, url_host
-from trawler.sinks.keyed import merge_keyed, read_keyed
+from trawler.sinks.keyed import append_table, merge_keyed, read_keyed
 
 
 def _run(query_builder, available_now: bool) -> StreamingQuery:
@@ -76,24 +76,27 @@ def read_fetch_outcome_stream(spark, out_dir: str) -> DataFrame:
 
 
 def harvest_stream(lines: DataFrame, link_files: DataFrame, transport, out_dir: str, checkpoint: str,
-                   available_now: bool = True) -> StreamingQuery:
+                   available_now: bool = True, export: bool = False) -> StreamingQuery:
     """Harvest link rows as their lines arrive.
 
-    Every batch of lines is added to a keyed table of the lines seen so far
-    (keyed by file and line number, so a replayed batch changes nothing);
+    Every batch of lines is appended to a table of the lines seen so far; a
+    replayed batch only adds copies of lines already there, which numbering
+    counts once (copies share file and line number), so it changes nothing;
     then the harvest runs over the files that gained lines, skipping rows
     already recorded in the progress table. Row numbers depend only on file
-    content and files grow only at the end, so numbers never shift.
+    content and files grow only at the end, so numbers never shift. With
+    ``export`` the CSV files of sources that gained rows are rewritten per batch.
     """
     from trawler.plans.harvest import harvest
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seen = merge_keyed(batch.select("file_path", "line_no", "line", "written_at"),
-                           f"{out_dir}/lines", ["file_path", "line_no"], f"{out_dir}/staging")
+        columns = batch.select("file_path", "line_no", "line", "written_at")
+        append_table(columns, f"{out_dir}/lines")
+        seen = spark.read.schema(columns.schema).parquet(f"{out_dir}/lines")
         touched = batch.select("file_path").distinct()
         files = link_files.join(touched, "file_path", "left_semi")
         harvest(files, seen.join(touched, "file_path", "left_semi"), transport, f"{out_dir}/harvest",
-                run_id=f"batch-{batch_id:08d}")
+                run_id=f"batch-{batch_id:08d}", export=export)
 
     return _run(lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), available_now)
