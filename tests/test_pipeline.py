@@ -14,7 +14,7 @@ from trawler.sources.progress import skip_done_rows
 from trawler.tables import LinkTables
 
 
-def reference_link_rows(folder):
+def plain_link_rows(folder):
     """Numbering and link binding done the plain way, file by file."""
     files = pd.read_parquet(f"{folder}/link_files.parquet")
     lines = pd.read_parquet(f"{folder}/link_lines.parquet").drop_duplicates(["file_path", "line_no"])
@@ -44,10 +44,10 @@ def reference_link_rows(folder):
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_numbering_and_binding_match_reference(spark, data_root, which):
+def test_numbering_and_binding_match_plain_reading(spark, data_root, which):
     folder = f"{data_root}/{which}"
     t = LinkTables(spark, folder)
-    expected, rejected = reference_link_rows(folder)
+    expected, rejected = plain_link_rows(folder)
     got = {(r.source_file, r.row_no): r.link for r in number_link_rows(t.link_files, t.link_lines).collect()}
     assert got == expected
     got_rej = {r.file_path: r.reason for r in reject_link_files(t.link_files, t.link_lines).collect()}
@@ -106,7 +106,7 @@ def test_fetch_retry_scripts(spark):
     assert outcomes["http://a/6"].final_status == 503
 
 
-def test_url_fetch_outcomes_match_reference(spark, sf001):
+def test_url_fetch_outcomes_match_replay(spark, sf001):
     t = LinkTables(spark, sf001)
     pdf = pd.read_parquet(f"{sf001}/responses.parquet", columns=["url", "attempt", "status"])
     answers = {(u, a): s for u, a, s in pdf.drop_duplicates(["url", "attempt"]).itertuples(index=False)}

@@ -65,7 +65,7 @@ def duck(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, duck, name):
+def test_query_matches_result_sql(spark, duck, name):
     folder, con = duck
     got = getattr(jobs, name)(spark, folder)
     expected = con.execute(CASES[name]).fetchall()

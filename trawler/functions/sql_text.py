@@ -1,7 +1,7 @@
 """SQL fragments (DuckDB dialect) that state the library's text rules.
 
-They are used to write reference SQL for queries, an independent statement
-of what each query returns: CSV fields by pattern, WS stripping, NA tokens,
+They are used to write SQL that states what a query returns, independently
+of the DataFrame code: CSV fields by pattern, WS stripping, NA tokens,
 request URLs and hosts.
 """
 

@@ -189,5 +189,5 @@ def attempt_log(fetched: Fetched) -> DataFrame:
                     F.coalesce(F.col("status") == 200, F.lit(False)).alias("success")))
 
 
-# Reference SQL (DuckDB, tables as views named after them).
+# SQL stating each result (DuckDB, tables as views named after them).
 URL_FETCH_OUTCOMES_SQL = f"WITH {URL_OUTCOMES_CTE} SELECT url, ok, attempts, final_status FROM outcomes_"

@@ -246,7 +246,7 @@ def late_responses(responses: DataFrame) -> DataFrame:
                     .alias("lag_seconds")))
 
 
-# Reference SQL (DuckDB, tables as views named after them) for the reports above.
+# SQL stating each result (DuckDB, tables as views named after them) for the reports above.
 DUPLICATE_LINKS_SQL = f"""WITH {LINK_ROWS_CTE}
 SELECT url, count(*) AS n_rows, count(DISTINCT source_file) AS n_files FROM nonblank_
 GROUP BY url HAVING count(*) >= 2"""

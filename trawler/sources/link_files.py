@@ -109,7 +109,7 @@ def route_by_source(link_files: DataFrame, link_lines: DataFrame,
             .select(F.col("file_path").alias("source_file"), "basename", "collides", "export_name"))
 
 
-# Reference SQL (DuckDB, tables as views named after them) for the queries above.
+# SQL stating each result (DuckDB, tables as views named after them) for the queries above.
 LIST_LINK_FILES_SQL = "SELECT file_path, regexp_extract(file_path, '[^/]*$') AS basename FROM link_files"
 
 REJECT_LINK_FILES_SQL = f"""WITH {LINK_ROWS_CTE}

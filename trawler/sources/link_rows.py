@@ -112,7 +112,7 @@ def link_quality_by_file(link_files: DataFrame, link_lines: DataFrame,
     return files.join(stats, "source_file", "left").na.fill(0, counts).select("source_file", *counts)
 
 
-# Reference SQL (DuckDB, tables as views named after them) for the queries above.
+# SQL stating each result (DuckDB, tables as views named after them) for the queries above.
 NUMBER_LINK_ROWS_SQL = f"WITH {LINK_ROWS_CTE} SELECT source_file, row_no, link FROM link_rows_"
 
 SCAN_LINKS_SQL = f"WITH {LINK_ROWS_CTE} SELECT source_file, link FROM link_rows_"

@@ -82,7 +82,7 @@ def legacy_log_offsets(done_logs: DataFrame) -> DataFrame:
             .select("links_root", "log_name", "last_line", "offset", "n_lines", "n_distinct"))
 
 
-# Reference SQL (DuckDB, tables as views named after them) for the queries above.
+# SQL stating each result (DuckDB, tables as views named after them) for the queries above.
 LATEST_PROGRESS_SQL = """WITH ranked_ AS (
   SELECT source_file, row_no, outcome, row_number() OVER (
     PARTITION BY source_file, row_no ORDER BY recorded_at DESC, (outcome = 'ok') DESC) AS rn
