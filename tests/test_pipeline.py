@@ -249,3 +249,22 @@ def test_map_with_retry_counts_attempts(spark):
     assert (got[1].result, got[1].attempts, got[1].error) == ("OK", 1, None)
     assert got[2].result is None and got[2].attempts == 3 and "ValueError" in got[2].error
     assert got[3].attempts == 3
+
+
+def test_single_file_runs_keep_shared_basenames_apart(spark, sf001, tmp_path):
+    from trawler.plans.harvest import harvest
+    from trawler.sources.link_files import route_by_source
+    t = LinkTables(spark, sf001)
+    routes = {r.source_file: r for r in route_by_source(t.link_files, t.link_lines).collect()}
+    by_name = {}
+    for r in routes.values():
+        by_name.setdefault(r.basename, []).append(r.source_file)
+    shared = next(files for files in by_name.values() if len(files) > 1)
+    out = str(tmp_path / "out")
+    for path in shared:
+        harvest(t.link_files, t.link_lines, StoredResponses(t.responses), out, file_path=path)
+    run = harvest(t.link_files, t.link_lines, StoredResponses(t.responses), out, file_path=shared[0])
+    exports = {r.source_file: r.export_name for r in run.exports(route_by_source(t.link_files, t.link_lines)).collect()}
+    assert len({exports[p] for p in shared if p in exports}) == len([p for p in shared if p in exports]) >= 1
+    details = run.details()
+    assert details.filter(F.col("source_file").isin(shared)).select("source_file").distinct().count() >= 1

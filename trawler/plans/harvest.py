@@ -201,7 +201,9 @@ def harvest(link_files: DataFrame, link_lines: DataFrame, transport, out_dir: st
     run.run_progress = run.progress().filter(F.col("run_id") == run.run_id)
 
     if export:
-        routes = route_by_source(scoped, lines)
+        # Names are decided over every file under the roots, so a single-file
+        # run exports under the same name as a full run would.
+        routes = route_by_source(link_files, link_lines, roots)
         touched = run.run_details.select("source_file").distinct()
         all_rows = run.details().join(touched, "source_file", "left_semi")
         write_detail_csv(all_rows, routes, run.export_path)
