@@ -29,6 +29,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, checkpoint_every: i
     edges = edges.select("node", "key").filter(F.col("key").isNotNull()).distinct()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node"))
     round_no = 0
+    previous = None  # the last round's cached labels, released once the next round exists
     while True:
         round_no += 1
         key_label = (edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label")))
@@ -41,6 +42,9 @@ def connected_components(edges: DataFrame, nodes: DataFrame, checkpoint_every: i
         else:
             updated = updated.cache()
         n_changed = updated.filter(F.col("changed")).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = updated
         labels = updated.select("node", "label")
         if n_changed == 0:
             return labels.withColumnRenamed("label", "component")
