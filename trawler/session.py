@@ -42,10 +42,11 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for stored intermediate tables.
 
-    This is the session's ``spark.checkpoint.dir``; it must be reachable by
+    This is the session's ``spark.checkpoint.dir`` (or the checkpoint folder
+    set on the Spark context); it must be reachable by
     every executor (HDFS, S3, a shared mount), so it is never guessed here.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that all "
