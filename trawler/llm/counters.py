@@ -36,13 +36,13 @@ def count_hashes(rows: DataFrame, items: Callable[[Iterator[pa.RecordBatch]], It
             part = counts[block * BLOCK:(block + 1) * BLOCK]
             if part.any():
                 yield pa.record_batch({"block": pa.array([block], pa.int32()),
-                                       "counts": pa.array([part.tobytes()], pa.binary())})
+                                       "counts": pa.array([part.astype(np.uint32).tobytes()], pa.binary())})
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BLOCK, np.int64)
         for batch in batches:
             for counts in batch.column("counts"):
-                total += np.frombuffer(counts.as_buffer(), np.int64)
+                total += np.frombuffer(counts.as_buffer(), np.uint32)
         yield pa.record_batch({"block": pa.array([key[0].as_py()], pa.int32()),
                                "counts": pa.array([total.tobytes()], pa.binary())})
 

@@ -73,8 +73,11 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def find_words(column: pa.Array, lower: bool = False, breaks: np.ndarray = SPACE) -> Words:
     """The words of each text, split at the bytes that ``breaks`` marks; ``lower`` folds A-Z first."""
     data, offsets = utf8(column)
-    if lower:
-        data = LOWER[data]
+    return words_in(LOWER[data] if lower else data, offsets, breaks)
+
+
+def words_in(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACE) -> Words:
+    """The words of texts given as bytes, as ``utf8`` returns them."""
     inside = ~breaks[data]
     before = np.empty(len(data) + 1, bool)
     before[0], before[1:] = False, inside
