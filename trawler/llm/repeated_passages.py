@@ -22,20 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trawler.llm.words import Words, find_words, ngrams, slices, utf8
+from trawler.llm.words import Words, blocks_of, find_words, from_planes, ngrams, planes, slices, utf8
 
 LAST = np.iinfo(np.int64).max  # rows without an id come after all others
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """64-bit values byte by byte, all high bytes first, so that equal ones compress."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _values(planes: pa.Scalar) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes.as_buffer(), np.uint8).reshape(8, -1).T).view("<u8").ravel()
-
-
 def _binary(data: np.ndarray, counts: np.ndarray) -> pa.Array:
     """Consecutive runs of 64-bit values as binary cells."""
     ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64) * 8
@@ -43,10 +34,6 @@ def _binary(data: np.ndarray, counts: np.ndarray) -> pa.Array:
         np.ascontiguousarray(data))]).cast(pa.binary())
 
 
-def _blocks_of(hashes: np.ndarray, blocks: int) -> np.ndarray:
-    return ((hashes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
-
-
 def _requests(batch: pa.RecordBatch, window: int, blocks: int) -> Iterator[pa.RecordBatch]:
     """For each block, the slice's windows with the documents that hold them."""
     hashes, doc = ngrams(find_words(batch.column("text")), window)
@@ -63,7 +50,7 @@ def _requests(batch: pa.RecordBatch, window: int, blocks: int) -> Iterator[pa.Re
     n = batch.num_rows
     mostly = np.bincount(doc[known], minlength=n) > np.bincount(doc[~known], minlength=n)
     tell = known & ~mostly[doc]
-    ask, block = ~known, _blocks_of(hashes, blocks)
+    ask, block = ~known, blocks_of(hashes, blocks)
     ends = np.searchsorted(block, np.arange(blocks + 1))
     told_to = keys[doc] % blocks
     for b in range(blocks):
@@ -78,7 +65,7 @@ def _requests(batch: pa.RecordBatch, window: int, blocks: int) -> Iterator[pa.Re
             yield pa.record_batch({
                 "block": pa.array([b], pa.int32()), "ids": pa.array([ids[used].tobytes()]),
                 "keys": pa.array([keys[used].tobytes()]), "mostly": pa.array([mostly[used].tobytes()]),
-                "asked": pa.array([_planes(np.diff(own, prepend=np.uint64(0)))]),
+                "asked": pa.array([planes(np.diff(own, prepend=np.uint64(0)))]),
                 "asked_doc": pa.array([local[:len(own)].tobytes()]),
                 "told": pa.array([hashes[told].tobytes()]),
                 "told_doc": pa.array([local[len(own):len(own) + len(told)].tobytes()]),
@@ -113,7 +100,7 @@ def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base = np.cumsum([0] + [len(x) for x in ids])
         ids, keys, mostly = np.concatenate(ids), np.concatenate(keys), np.concatenate(mostly)
         place = lambda name: np.concatenate([d.astype(np.int64) + at for d, at in zip(read(name, np.uint16), base, strict=False)])
-        hashes = np.concatenate([np.cumsum(_values(r["asked"]), dtype=np.uint64) for r in requests])
+        hashes = np.concatenate([np.cumsum(from_planes(r["asked"]), dtype=np.uint64) for r in requests])
         doc = place("asked_doc")
         order = np.argsort(hashes, kind="stable")
         hashes, doc = hashes[order], doc[order]
@@ -139,7 +126,7 @@ def _repeated(hashes: np.ndarray, answers: list, blocks: int) -> np.ndarray:
     """Which windows of one document occur earlier, by the blocks' answers."""
     lists = [(a["block"].as_py(), a["but"].as_py(), np.frombuffer(a["windows"].as_buffer(), np.uint64)) for a in answers]
     found = np.full(len(hashes), any(but for block, but, _ in lists if block < 0))
-    of = _blocks_of(hashes, blocks)
+    of = blocks_of(hashes, blocks)
     but_blocks = np.zeros(blocks, bool)
     but_blocks[[block for block, but, _ in lists if but and block >= 0]] = True
     old = np.concatenate([w for _, but, w in lists if not but] or [np.empty(0, np.uint64)])

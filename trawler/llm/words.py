@@ -120,3 +120,17 @@ def ngrams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
         hashes += words.hashes[k:total - n + 1 + k]
     whole = doc[:total - n + 1] == doc[n - 1:]
     return mixed(hashes[whole]), doc[:total - n + 1][whole]
+
+
+def planes(values: np.ndarray) -> bytes:
+    """64-bit values byte by byte, all high bytes first, so that equal ones compress."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(planes: pa.Scalar) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes.as_buffer(), np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
+def blocks_of(hashes: np.ndarray, blocks: int) -> np.ndarray:
+    """Which of so many equal ranges of all hashes each one falls in."""
+    return ((hashes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
