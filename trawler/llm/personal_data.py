@@ -160,16 +160,48 @@ def find_personal_data(documents: DataFrame, field: Field | None = None) -> Data
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows = []
-            for text, more in zip(batch.column("text"), _model_spans(shared.value, batch), strict=True):
-                sure = pattern_spans(text.as_py() or "")
-                extra = [span for span in more if span[1] < span[2]
-                         and not any(span[1] < end and start < span[2] for _, start, end in sure)]
-                spans = sorted([(*span, True) for span in sure] + [(*span, False) for span in extra])
-                rows.append([dict(kind=KINDS[k], start=s, end=e, by_pattern=p) for k, s, e, p in spans])
+            rows = [[dict(kind=KINDS[k], start=s, end=e, by_pattern=p) for k, s, e, p in spans]
+                    for spans in _all_spans(shared.value, batch)]
             yield pa.record_batch([*batch.columns, pa.array(rows, SPANS)], names=[*batch.schema.names, "personal_data"])
 
     documents = documents.drop("personal_data").withColumn("text", F.col("text").cast("string"))
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema]
     span = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
-    return documents.mapInArrow(find, ", ".join([*fields, f"personal_data {span}"]))
+    return documents.mapInArrow(find, ", ".join([*_fields(documents), f"personal_data {span}"]))
+
+
+def mask_personal_data(documents: DataFrame, field: Field | None = None) -> DataFrame:
+    """``documents`` with each span of personal data in ``text`` replaced by its kind, as in ``[email]``.
+
+    Spans that overlap are replaced as one, named after the first. Texts
+    without personal data, and null texts, stay as they are.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(field or train_field())
+
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            texts = batch.column("text").to_pylist()
+            for row, spans in enumerate(_all_spans(shared.value, batch)):
+                if spans:
+                    parts, at = [], 0
+                    for kind, start, end, _ in sorted(spans, key=lambda span: (span[1], -span[2])):
+                        if start >= at:
+                            parts += [texts[row][at:start], f"[{KINDS[kind]}]"]
+                        at = max(at, end)
+                    texts[row] = "".join([*parts, texts[row][at:]])
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+
+    documents = documents.withColumn("text", F.col("text").cast("string"))
+    return documents.mapInArrow(mask, ", ".join(_fields(documents)))
+
+
+def _all_spans(field: Field, batch: pa.RecordBatch) -> Iterator[list[tuple[int, int, int, bool]]]:
+    """For each text ``kind, start, end, by_pattern``; what the model marks must touch no pattern match."""
+    for text, more in zip(batch.column("text"), _model_spans(field, batch), strict=True):
+        sure = pattern_spans(text.as_py() or "")
+        extra = [span for span in more if span[1] < span[2]
+                 and not any(span[1] < end and start < span[2] for _, start, end in sure)]
+        yield sorted([(*span, True) for span in sure] + [(*span, False) for span in extra])
+
+
+def _fields(documents: DataFrame) -> list[str]:
+    return [f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema]
