@@ -1,9 +1,10 @@
 """Near-duplicate documents: an exact join on the overlap of their sets of word shingles.
 
-Sets that overlap by 75% share one of the first quarter of their shingles, in
-any order that all sets follow. Here rare shingles come first. An index lists,
-for each shingle, the sets that have it in that first part and at which
-position; positions and sizes rule out pairs whose rest is too short.
+In any order that all sets follow, sets that overlap by 75% share one of the
+first quarter of their shingles, and as many more of them as are added to that
+part. Here a sixteenth is added, and rare shingles come first. An index lists,
+for each shingle, the sets that have it in their first part and at which
+position; sizes and positions tell which entries of a list can be skipped.
 
 Equal sets count as one. Of the others, each first compares itself with one
 set that shares its earliest shingles. Sets close to such an anchor then take
@@ -29,7 +30,9 @@ from trawler.session import new_work_dir, store
 SHINGLE = 5
 COUNTERS = 1 << 22
 COMMON = 64  # shingles whose counter is fuller than this, and than four times the mean, come last
+MORE = 16  # one in so many shingles is added to a set's first part, and must be shared on top
 EARLY = 8  # positions that decide on a set's anchor
+SPARE = np.uint64(15)  # 48 bits are enough to tell the shingles of two sets apart
 FAR = 0.25  # the largest distance of a link: 1 less the shared part of the union
 
 
@@ -68,7 +71,7 @@ def _index_requests(batch: pa.RecordBatch, common: np.ndarray, blocks: int) -> I
     keys, rows = np.unique(set_keys(sets), return_index=True)
     sets = [sets[row] for row in rows]
     sizes = np.array([len(s) for s in sets], np.int64)
-    firsts = np.where(sizes > 0, sizes - (3 * sizes + 3) // 4 + 1, 0)
+    firsts = np.where(sizes > 0, sizes - (3 * sizes + 3) // 4 + 1 + sizes // MORE, 0)
     if not firsts.sum():
         return
     last = [common[_cells(s)] for s in sets]
@@ -143,14 +146,14 @@ def _overlaps(texts: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
                 if keys[row] not in seen:
                     seen.add(keys[row])
                     rows.append(row)
-            yield pa.record_batch({"key": pa.array(keys[rows]), "items": pa.array([sets[r].tobytes() for r in rows], pa.binary())})
+            yield pa.record_batch({"key": pa.array(keys[rows]), "items": pa.array(
+                [planes(np.diff(sets[r] >> SPARE, prepend=np.uint64(0))) for r in rows], pa.binary())})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for one, other in zip(batch.column("items"), batch.column("others"), strict=True):
-                x, y = (np.frombuffer(items.as_buffer(), np.uint64) for items in (one, other))
-                both = np.concatenate([x, y])
+                both = np.concatenate([np.cumsum(from_planes(items), dtype=np.uint64) for items in (one, other)])
                 both.sort()
                 common = int((both[1:] == both[:-1]).sum())
                 union = len(both) - common
@@ -173,10 +176,11 @@ def _overlaps(texts: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
     return store(joined.mapInArrow(compare, "a long, b long, distance double, linked boolean").distinct(), f"{folder}/overlaps")
 
 
-def _may_link(size_a: str, size_b: str, rest_a: str, rest_b: str) -> F.Column:
-    """Whether sets of these sizes, with so many items from a shared one on, can overlap enough."""
-    a, b = F.col(size_a), F.col(size_b)
-    return (4 * F.least(a, b) >= 3 * F.greatest(a, b)) & (7 * F.least(F.col(rest_a), F.col(rest_b)) >= 3 * (a + b))
+def _may_link() -> F.Column:
+    """Whether two sets that share an item can overlap enough: by their sizes, and by what is before and after the item."""
+    a, b = F.col("size_a"), F.col("size_b")
+    most = F.least("position_a", "position_b") + F.least(a - F.col("position_a"), b - F.col("position_b"))
+    return (4 * F.least(a, b) >= 3 * F.greatest(a, b)) & (7 * most >= 3 * (a + b))
 
 
 def group_near_documents(documents: DataFrame) -> DataFrame:
@@ -225,7 +229,7 @@ def group_near_documents(documents: DataFrame) -> DataFrame:
 
     # Lists that hold more than one group so far, with one entry for each anchor.
     entries = (lists.join(members, "key", "left")
-               .select("shingle", "key", "size", (F.col("size") - F.col("position")).alias("rest"),
+               .select("shingle", "key", "size", "position",
                        F.coalesce("component", "key").alias("component"), F.coalesce("anchor", "key").alias("anchor"),
                        F.coalesce("distance", F.lit(0.0)).alias("distance")))
     mixed_lists = (entries.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -233,9 +237,10 @@ def group_near_documents(documents: DataFrame) -> DataFrame:
     entries = store(entries.join(mixed_lists, "shingle"), f"{folder}/entries")
     side = lambda suffix: entries.select("shingle", *(F.col(c).alias(c + suffix) for c in entries.columns if c != "shingle"))
     open_pairs = (side("_a").join(side("_b"), "shingle")
-                  .filter((F.col("component_a") < F.col("component_b")) & _may_link("size_a", "size_b", "rest_a", "rest_b"))
-                  .select("key_a", "key_b", "anchor_a", "anchor_b", (F.col("distance_a") + F.col("distance_b")).alias("slack"))
-                  .distinct())
+                  .filter((F.col("component_a") < F.col("component_b")) & _may_link())
+                  .groupBy("key_a", "key_b", "anchor_a", "anchor_b", (F.col("distance_a") + F.col("distance_b")).alias("slack"),
+                           F.floor(F.least("size_a", "size_b") / MORE).alias("more"))
+                  .count().filter(F.col("count") > F.col("more")).drop("count", "more"))
     open_pairs = store(open_pairs, f"{folder}/open")
     between = _overlaps(texts, open_pairs.select(F.col("anchor_a").alias("a"), F.col("anchor_b").alias("b")).distinct(),
                         f"{folder}/anchors")
