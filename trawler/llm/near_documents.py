@@ -176,11 +176,27 @@ def _overlaps(texts: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
     return store(joined.mapInArrow(compare, "a long, b long, distance double, linked boolean").distinct(), f"{folder}/overlaps")
 
 
-def _may_link() -> F.Column:
-    """Whether two sets that share an item can overlap enough: by their sizes, and by what is before and after the item."""
-    a, b = F.col("size_a"), F.col("size_b")
-    most = F.least("position_a", "position_b") + F.least(a - F.col("position_a"), b - F.col("position_b"))
-    return (4 * F.least(a, b) >= 3 * F.greatest(a, b)) & (7 * most >= 3 * (a + b))
+def _sides(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The entries of each list twice, with columns ``..._a`` and ``..._b``, to be joined on ``shingle``."""
+    return tuple(entries.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in entries.columns if c != "shingle"))
+                 for side in "ab")
+
+
+def _candidates(entries: DataFrame, by: str) -> DataFrame:
+    """Pairs ``by_a, by_b`` of different components that may hold a link, for entries of a set or a group of sets.
+
+    An entry has the range of its sets' sizes and its last position and longest
+    rest in the list. Those skip list entries: two sets that share an item can
+    have no more in common than the shorter part before it and the shorter rest.
+    """
+    left, right = _sides(entries)
+    most = F.least("position_a", "position_b") + F.least("rest_a", "rest_b")
+    return (left.join(right, "shingle")
+            .filter((F.col("component_a") < F.col("component_b")) & (4 * F.col("largest_a") >= 3 * F.col("smallest_b"))
+                    & (4 * F.col("largest_b") >= 3 * F.col("smallest_a"))
+                    & (7 * most >= 3 * (F.col("smallest_a") + F.col("smallest_b"))))
+            .groupBy(f"{by}_a", f"{by}_b").agg(F.count("*").alias("shared"), F.min(F.least("smallest_a", "smallest_b")).alias("size"))
+            .filter(F.col("shared") > F.floor(F.col("size") / MORE)).select(f"{by}_a", f"{by}_b"))
 
 
 def group_near_documents(documents: DataFrame) -> DataFrame:
@@ -227,30 +243,44 @@ def group_near_documents(documents: DataFrame) -> DataFrame:
                     .select(F.col("id").alias("key"), "component", F.coalesce("anchor", "id").alias("anchor"),
                             F.coalesce("distance", F.lit(0.0)).alias("distance")), f"{folder}/members")
 
-    # Lists that hold more than one group so far, with one entry for each anchor.
+    # Lists that hold more than one group so far.
     entries = (lists.join(members, "key", "left")
-               .select("shingle", "key", "size", "position",
+               .select("shingle", "key", "position", (F.col("size") - F.col("position")).alias("rest"),
+                       F.col("size").alias("smallest"), F.col("size").alias("largest"),
                        F.coalesce("component", "key").alias("component"), F.coalesce("anchor", "key").alias("anchor"),
                        F.coalesce("distance", F.lit(0.0)).alias("distance")))
     mixed_lists = (entries.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                    .filter("low < high").select("shingle"))
     entries = store(entries.join(mixed_lists, "shingle"), f"{folder}/entries")
-    side = lambda suffix: entries.select("shingle", *(F.col(c).alias(c + suffix) for c in entries.columns if c != "shingle"))
-    open_pairs = (side("_a").join(side("_b"), "shingle")
-                  .filter((F.col("component_a") < F.col("component_b")) & _may_link())
-                  .groupBy("key_a", "key_b", "anchor_a", "anchor_b", (F.col("distance_a") + F.col("distance_b")).alias("slack"),
-                           F.floor(F.least("size_a", "size_b") / MORE).alias("more"))
-                  .count().filter(F.col("count") > F.col("more")).drop("count", "more"))
-    open_pairs = store(open_pairs, f"{folder}/open")
-    between = _overlaps(texts, open_pairs.select(F.col("anchor_a").alias("a"), F.col("anchor_b").alias("b")).distinct(),
-                        f"{folder}/anchors")
-    # Distances obey the triangle inequality: a pair is open only if its anchors are near enough to each other.
-    left = (open_pairs.join(between.withColumnsRenamed({"a": "anchor_a", "b": "anchor_b"}), ["anchor_a", "anchor_b"])
-            .filter(~F.col("linked") & (F.col("slack") > 0) & (F.col("distance") - F.col("slack") <= FAR + 1e-9))
-            .select(F.col("key_a").alias("a"), F.col("key_b").alias("b")))
-    rest = _overlaps(texts, store(left, f"{folder}/left"), f"{folder}/rest")
-    links = stars.unionByName(between.filter("linked")).unionByName(rest.filter("linked")).select("a", "b")
-    return _labelled(texts, linked_groups(links), folder)
+    by_anchor = entries.groupBy("shingle", "anchor", "component").agg(
+        F.max("position").alias("position"), F.max("rest").alias("rest"), F.min("smallest").alias("smallest"),
+        F.max("largest").alias("largest"))
+    pairs = _candidates(by_anchor, "anchor").withColumnsRenamed({"anchor_a": "a", "anchor_b": "b"})
+    between = _overlaps(texts, store(pairs, f"{folder}/pairs"), f"{folder}/anchors")
+    links = stars.unionByName(between.filter("linked")).select("a", "b")
+    groups = linked_groups(links)
+
+    # Distances obey the triangle inequality: sets of two groups can be near only if their anchors are near enough.
+    reach = store(members.groupBy("anchor").agg(F.max("distance").alias("reach")), f"{folder}/reach")
+    reached = lambda end: reach.select(F.col("anchor").alias(end), F.col("reach").alias(f"reach_{end}"))
+    grouped = lambda end: groups.select(F.col("id").alias(end), F.col("component").alias(f"group_{end}"))
+    slack = F.coalesce("reach_a", F.lit(0.0)) + F.coalesce("reach_b", F.lit(0.0))
+    unsure = (between.filter(~F.col("linked")).join(reached("a"), "a", "left").join(reached("b"), "b", "left")
+              .filter((slack > 0) & (F.col("distance") - slack <= FAR + 1e-9))
+              .join(grouped("a"), "a", "left").join(grouped("b"), "b", "left")
+              .filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b", "distance"))
+    unsure = store(unsure, f"{folder}/unsure")
+    if not unsure.isEmpty():
+        anchors = unsure.select(F.explode(F.array("a", "b")).alias("anchor")).distinct()
+        open_pairs = _candidates(entries.join(anchors, "anchor"), "key").withColumnsRenamed({"key_a": "a", "key_b": "b"})
+        own = lambda end: entries.select(F.col("key").alias(end), F.col("anchor").alias(f"anchor_{end}"),
+                                         F.col("distance").alias(f"distance_{end}")).distinct()
+        near = (open_pairs.join(own("a"), "a").join(own("b"), "b")
+                .join(unsure.withColumnsRenamed({"a": "anchor_a", "b": "anchor_b"}), ["anchor_a", "anchor_b"])
+                .filter(F.col("distance") - F.col("distance_a") - F.col("distance_b") <= FAR + 1e-9).select("a", "b"))
+        rest = _overlaps(texts, store(near, f"{folder}/near"), f"{folder}/rest")
+        groups = linked_groups(links.unionByName(rest.filter("linked").select("a", "b")))
+    return _labelled(texts, groups, folder)
 
 
 def _labelled(texts: DataFrame, groups: DataFrame, folder: str) -> DataFrame:
