@@ -213,7 +213,7 @@ def test_http_transport_with_scripted_session(spark):
                 self.calls = {}
 
             def get(self, url, headers=None, timeout=None):
-                assert timeout is not None and "Mozilla" in headers["User-Agent"]
+                assert timeout is not None and headers["User-Agent"].startswith("trawler")
                 n = self.calls.get(url, 0)
                 self.calls[url] = n + 1
                 step = script[url][n]

@@ -185,6 +185,10 @@ class _Repairer(HTMLParser):
         # <![CDATA[...]]> and similar are comments in HTML content.
         self.out.append(_comment(data))
 
+    def parse_marked_section(self, i, report=1):
+        # The base class stops at sections that it doesn't know, such as "<![if x]>".
+        return self.parse_bogus_comment(i, report)
+
     def handle_pi(self, data):
         # HTML has no processing instructions; "<?...>" is a comment there.
         self.out.append(_comment(data))
@@ -199,18 +203,31 @@ class _Repairer(HTMLParser):
         return "".join(self.out)
 
 
+_UNCLOSED_TAG = re.compile(r"<(?=[A-Za-z/])")
+
+
 def repair_markup(text: str | None) -> str | None:
     """Well-formed XML for one HTML document; None for a missing or empty document."""
     if text is None or text == "":
         return None
+    # After the last ">" no tag is ever closed; as text, such tags cost the parser no search each.
+    closed = text.rfind(">") + 1
     parser = _Repairer()
-    parser.feed(text)
+    parser.feed(text[:closed] + _UNCLOSED_TAG.sub("&lt;", text[closed:]))
     parser.close()
     return parser.result()
 
 
+def _repair_or_none(text: str) -> str | None:
+    """A page that the parser gives up on is one that could not be parsed, not the end of the job."""
+    try:
+        return repair_markup(text)
+    except (AssertionError, ValueError, RecursionError):
+        return None
+
+
 def _repair_series(texts: pd.Series) -> pd.Series:
-    return texts.map(repair_markup, na_action="ignore").astype(object).where(texts.notna(), None)
+    return texts.map(_repair_or_none, na_action="ignore").astype(object).where(texts.notna(), None)
 
 
 # Declared non-deterministic only so that the optimizer never copies the call

@@ -162,7 +162,7 @@ def map_with_retry(spark, folder) -> DataFrame:
             raise ValueError("no link")
         u = urlsplit(link.strip())
         if not u.scheme or not u.netloc:
-            raise ValueError(f"not an absolute URL: {link[:80]!r}")
+            raise ValueError(f"not an absolute URL: {link!r}")
         return json.dumps({"scheme": u.scheme.lower(), "host": u.hostname, "path": u.path}, ensure_ascii=False)
 
     t = _tables(spark, folder)

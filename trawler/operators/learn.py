@@ -48,8 +48,9 @@ def train_type_classifier(labelled: DataFrame, text_col: str = "name", label_col
     ]
     model = Pipeline(stages=stages).fit(labelled.withColumn("grams", char_ngrams(text_col)))
     labels = model.stages[0].labels
+    # Scoring needs no label, so rows with an unknown or empty one are kept.
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)
-    return PipelineModel(stages=[*model.stages, to_label])
+    return PipelineModel(stages=[*model.stages[1:], to_label])
 
 
 def predict_type(model: PipelineModel, rows: DataFrame, text_col: str = "name") -> DataFrame:

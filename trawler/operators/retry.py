@@ -44,7 +44,7 @@ def map_with_retry(df: DataFrame, fn: Callable, input_col: str, keys: list[str],
                         result, error = fn(value), None
                         break
                     except Exception as exc:
-                        error = f"{type(exc).__name__}: {exc}\n{traceback.format_exc(limit=3)}"
+                        error = f"{type(exc).__name__}: {exc}\n{traceback.format_exc()}"
                         if delay and made < retries + 1:
                             time.sleep(delay)
                 results.append(result)
@@ -75,20 +75,24 @@ class HttpTransport:
     execution off.
     """
 
-    USER_AGENT = ("Mozilla/5.0 (Windows NT 10.0; Win64; x64) AppleWebKit/537.36 "
-                  "(KHTML, like Gecko) Chrome/89.0.4389.90 Safari/537.36")
-
     def __init__(self, max_in_flight: int = 3, max_attempts: int = MAX_ATTEMPTS,
-                 delay: float = RETRY_DELAY_SECONDS, timeout: float = 30.0, session_factory=None) -> None:
+                 delay: float = RETRY_DELAY_SECONDS, timeout: float = 30.0, session_factory=None,
+                 user_agent: str = "trawler/1.0", batch_bytes: int = 16_000_000) -> None:
         self.max_in_flight = max_in_flight
         self.max_attempts = max_attempts
         self.delay = delay
         self.timeout = timeout
         self.session_factory = session_factory
+        self.user_agent = user_agent
+        self.batch_bytes = batch_bytes  # answers are handed on once their bodies reach this size
 
     def answer(self, urls: DataFrame, first_attempt: int = 1) -> DataFrame:
         max_attempts, delay, timeout = self.max_attempts, self.delay, self.timeout
-        user_agent, factory = self.USER_AGENT, self.session_factory
+        user_agent, factory, batch_bytes = self.user_agent, self.session_factory, self.batch_bytes
+
+        answers = pa.schema([
+            ("url", pa.string()), ("ok", pa.bool_()), ("attempts", pa.int32()), ("status", pa.int32()),
+            ("error", pa.string()), ("attempt_statuses", pa.list_(pa.int32())), ("body", pa.binary())])
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if factory is not None:
@@ -97,7 +101,7 @@ class HttpTransport:
                 import requests
                 session = requests.Session()
             for batch in batches:
-                out = {c: [] for c in ANSWER_COLUMNS + ["body"]}
+                out, held = {c: [] for c in ANSWER_COLUMNS + ["body"]}, 0
                 for url in batch.column(0).to_pylist():
                     statuses, status, error, body = [], None, None, None
                     for made in range(1, max_attempts + 1):
@@ -121,9 +125,11 @@ class HttpTransport:
                     out["error"].append(None if ok else (error or f"HTTP status {status}"))
                     out["attempt_statuses"].append(statuses)
                     out["body"].append(body)
-                yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-                    ("url", pa.string()), ("ok", pa.bool_()), ("attempts", pa.int32()), ("status", pa.int32()),
-                    ("error", pa.string()), ("attempt_statuses", pa.list_(pa.int32())), ("body", pa.binary())]))
+                    held += len(body or b"")
+                    if held >= batch_bytes:
+                        yield pa.RecordBatch.from_pydict(out, schema=answers)
+                        out, held = {c: [] for c in out}, 0
+                yield pa.RecordBatch.from_pydict(out, schema=answers)
 
         schema = ("url string, ok boolean, attempts int, status int, error string, "
                   "attempt_statuses array<int>, body binary")

@@ -147,14 +147,19 @@ def harvest(link_files: DataFrame, link_lines: DataFrame, transport, out_dir: st
             roots: Sequence[str] | None = None, file_path: str | None = None,
             earlier_progress: DataFrame | None = None, retry_failed: bool = False,
             offsets: DataFrame | None = None, run_id: str | None = None,
-            export: bool = True, skip_recorded: bool = True) -> HarvestRun:
+            export: bool = True, skip_recorded: bool = True,
+            known: tuple[DataFrame, DataFrame] | None = None) -> HarvestRun:
     """Run one harvest into ``out_dir`` and return its handle.
 
     ``earlier_progress`` adds outcomes recorded elsewhere (for example by
     older runs); the job's own progress table is always honoured unless
     ``skip_recorded`` is false. ``offsets`` (``source_file, offset``) skips
     each file's first rows, for resuming from old-format logs.
-    ``file_path`` restricts the run to one file.
+    ``file_path`` restricts the run to one file. ``known`` are all link files
+    and lines so far, if this run gets only some: export names depend on them.
+
+    The CSV files are written before progress is recorded, so a run that stops
+    in between fetches and exports those rows again.
     """
     spark = link_files.sparkSession
     run = new_run(spark, out_dir, run_id)
@@ -192,6 +197,14 @@ def harvest(link_files: DataFrame, link_lines: DataFrame, transport, out_dir: st
     merge_keyed(run.run_details, run.details_path, KEY, run.run_dir)
     merge_keyed(run.run_failures, run.failures_path, KEY, run.run_dir)
 
+    if export:
+        # Names are decided over every file under the roots, so a single-file
+        # run exports under the same name as a full run would.
+        routes = route_by_source(*(known or (link_files, link_lines)), roots)
+        touched = run.run_details.select("source_file").distinct()
+        all_rows = run.details().join(touched, "source_file", "left_semi")
+        write_detail_csv(all_rows, routes, run.export_path)
+
     now = dt.datetime.now(dt.timezone.utc)
     outcomes = (run.run_details.select(*KEY, F.lit("ok").alias("outcome"))
                 .unionByName(run.run_failures.select(*KEY, F.lit("failed").alias("outcome")))
@@ -199,14 +212,6 @@ def harvest(link_files: DataFrame, link_lines: DataFrame, transport, out_dir: st
                 .withColumn("recorded_at", F.lit(now).cast("timestamp")))
     append_table(outcomes, run.progress_path, partition_by=["run_id"])
     run.run_progress = run.progress().filter(F.col("run_id") == run.run_id)
-
-    if export:
-        # Names are decided over every file under the roots, so a single-file
-        # run exports under the same name as a full run would.
-        routes = route_by_source(link_files, link_lines, roots)
-        touched = run.run_details.select("source_file").distinct()
-        all_rows = run.details().join(touched, "source_file", "left_semi")
-        write_detail_csv(all_rows, routes, run.export_path)
     return run
 
 
@@ -246,7 +251,7 @@ def retry_failed_rows(link_files: DataFrame, link_lines: DataFrame, transport, o
     rows_all = number_link_rows(link_files, link_lines).select(*KEY)
     never = rows_all.join(per_row.select(*KEY), KEY, "left_anti").select(*KEY, F.lit("ok").alias("outcome"))
     run = harvest(link_files, link_lines, transport, out_dir,
-                  earlier_progress=ok_keys.unionByName(never), retry_failed=False)
+                  earlier_progress=ok_keys.unionByName(never), retry_failed=False, skip_recorded=False)
     outcomes = run.run_progress.select(*KEY, "outcome").join(failed_only, KEY, "left_semi")
     return (outcomes.join(run.run_details.drop("link"), KEY, "left")
             .select(*KEY, "outcome", *DETAIL_FIELDS))

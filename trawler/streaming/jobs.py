@@ -9,6 +9,8 @@ so a batch replayed after a restart rewrites the same rows and adds none.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -84,7 +86,8 @@ def harvest_stream(lines: DataFrame, link_files: DataFrame, transport, out_dir:
     counts once (copies share file and line number), so it changes nothing;
     then the harvest runs over the files that gained lines, skipping rows
     already recorded in the progress table. Row numbers depend only on file
-    content and files grow only at the end, so numbers never shift. With
+    content and files grow only at the end, so numbers never shift. Each attempt
+    at a batch has its own run id, so one that stopped halfway can be replayed. With
     ``export`` the CSV files of sources that gained rows are rewritten per batch.
     """
     from trawler.plans.harvest import harvest
@@ -97,6 +100,6 @@ def harvest_stream(lines: DataFrame, link_files: DataFrame, transport, out_dir:
         touched = batch.select("file_path").distinct()
         files = link_files.join(touched, "file_path", "left_semi")
         harvest(files, seen.join(touched, "file_path", "left_semi"), transport, f"{out_dir}/harvest",
-                run_id=f"batch-{batch_id:08d}", export=export)
+                run_id=f"batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}", export=export, known=(link_files, seen))
 
     return _run(lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), available_now)
