@@ -13,6 +13,8 @@ import heapq
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -25,21 +27,27 @@ from trawler.llm.running import with_running_sum
 from trawler.session import new_work_dir, store
 
 
-def token_ids(tokenizer: Tokenizer) -> Callable[[str], bytes]:
-    """A function that gives a text's token ids as 32-bit integers, for lower-casing BPE with word ends."""
+@cache
+def token_ids(tokenizer_json: str) -> Callable[[str], bytes]:
+    """A function that gives a text's token ids as 32-bit integers, for lower-casing BPE with word ends.
+
+    A process keeps it, with the words seen so far, for its later tasks.
+    """
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+
     def merged(text: str) -> bytes:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     ids = PerPretoken(merged)
+    # White space always parts pre-tokens, so most words are looked up whole.
+    of_words = PerPretoken(lambda word: b"".join(map(ids.__getitem__, WORD_END.findall(word))))
     specials = special_strings(tokenizer)
 
     def encode(text: str) -> bytes:
         # Lower-casing a sigma depends on its neighbours in Python but not in the library.
         if any(s in text for s in specials) or not can_split(text) or "Σ" in text:
             return merged(text)
-        if not text.isascii():
-            text = tokenizer.normalizer.normalize_str(text)
-        return b"".join(map(ids.__getitem__, WORD_END.findall(text.lower())))
+        return b"".join(map(of_words.__getitem__, normalize("NFC", text).lower().split()))
 
     return encode
 
@@ -49,7 +57,7 @@ def tokenized_pieces(documents: DataFrame, tokenizer_json: str, end_id: int, cap
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = token_ids(Tokenizer.from_str(shared.value))
+        encode = token_ids(shared.value)
         end, step = np.array([end_id], "<u4").tobytes(), 4 * capacity
         for batch in batches:
             rows, pieces = [], []

@@ -10,6 +10,7 @@ Counts equal the tokenizer library's on every text.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,15 +20,18 @@ from tokenizers import Tokenizer
 from trawler.llm.pretokens import BYTE_LEVEL, PerPretoken, can_split, special_strings
 
 
-def whole_tokens(tokenizer: Tokenizer) -> list[str]:
+def whole_tokens(tokenizer: Tokenizer) -> tuple[str, ...]:
     """The vocabulary's strings that encode alone as one token."""
     strings = tokenizer.decode_batch([[i] for i in range(tokenizer.get_vocab_size())], skip_special_tokens=False)
     encoded = tokenizer.encode_batch(strings, add_special_tokens=False)
-    return [text for text, got in zip(strings, encoded, strict=True) if len(got.ids) == 1]
+    return tuple(text for text, got in zip(strings, encoded, strict=True) if len(got.ids) == 1)
 
 
-def token_counter(tokenizer: Tokenizer, whole: list[str]) -> Callable[[str], int]:
-    """A function that counts a text's tokens, for byte-level BPE."""
+@cache
+def token_counter(tokenizer_json: str, whole: tuple[str, ...]) -> Callable[[str], int]:
+    """A function that counts a text's tokens, for byte-level BPE; a process keeps it for its later tasks."""
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+
     def merged(text: str) -> int:
         return len(tokenizer.encode(text, add_special_tokens=False).ids)
 
@@ -55,8 +59,7 @@ def count_tokens(documents: DataFrame, tokenizer_json: str, limit: int = 1024) -
         (tokenizer_json, whole_tokens(Tokenizer.from_str(tokenizer_json))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        definition, whole = shared.value
-        tokens_of = token_counter(Tokenizer.from_str(definition), whole)
+        tokens_of = token_counter(*shared.value)
         for batch in batches:
             counts = [tokens_of(text.as_py() or "") for text in batch.column("text")]
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_bytes": batch.column("n_bytes"),
