@@ -75,7 +75,7 @@ def _requests(batch: pa.RecordBatch, window: int, blocks: int) -> Iterator[pa.Re
 REQUEST = ("block int, ids binary, keys binary, mostly binary, asked binary, asked_doc binary, told binary, "
            "told_doc binary, full binary")
 # ``windows`` are all repeated windows of the block, or with ``but`` all that are new. Block -1 holds in any block.
-ANSWER = "key long, block int, but boolean, windows binary"
+ANSWER = "key: bigint, block: int, but: boolean, windows: binary"
 
 
 def _answer(keys: np.ndarray, block: int, but: bool, doc: np.ndarray, hashes: np.ndarray,
@@ -122,6 +122,28 @@ def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _answer(keys, -1, True, np.empty(0, np.int64), np.empty(0, np.uint64), full)
 
 
+def _addressed(answers: pa.RecordBatch, blocks: int) -> pa.RecordBatch:
+    """A block's answers in one row for each of ``blocks`` groups of documents, so rows don't multiply."""
+    to = answers.column("key").to_numpy() % blocks
+    order = np.argsort(to, kind="stable")
+    first = np.flatnonzero(np.append(True, np.diff(to[order]) != 0))
+    lists = pa.ListArray.from_arrays(np.append(first, len(to)).astype(np.int32),
+                                     answers.take(pa.array(order)).to_struct_array())
+    return pa.record_batch({"to": pa.array(to[order][first].astype(np.int32)), "answers": lists})
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All blocks' answers to each document, as ``key, answers``."""
+    found = [batch.column("answers").flatten() for batch in batches]
+    if sum(map(len, found)):
+        answers = pa.concat_arrays(found)
+        key = answers.field("key").to_numpy()
+        order = np.argsort(key, kind="stable")
+        first = np.flatnonzero(np.append(True, np.diff(key[order]) != 0))
+        lists = pa.ListArray.from_arrays(np.append(first, len(key)).astype(np.int32), answers.take(pa.array(order)))
+        yield pa.record_batch({"_answered": pa.array(key[order][first]), "_answers": lists})
+
+
 def _repeated(hashes: np.ndarray, answers: list, blocks: int) -> np.ndarray:
     """Which windows of one document occur earlier, by the blocks' answers."""
     lists = [(a["block"].as_py(), a["but"].as_py(), np.frombuffer(a["windows"].as_buffer(), np.uint64)) for a in answers]
@@ -157,8 +179,11 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
 
     requests = texts.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(int(LAST))).alias("doc_id"),
                             F.col("_key").alias("key"), F.col("text").cast("string").alias("text")).mapInArrow(ask, REQUEST)
-    answers = (requests.repartitionById(blocks, "block").mapInArrow(_look_up, ANSWER)
-               .groupBy(F.col("key").alias("_answered")).agg(F.collect_list(F.struct("block", "but", "windows")).alias("_answers")))
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_addressed(answers, blocks) for answers in _look_up(batches))
+
+    answers = (requests.repartitionById(blocks, "block").mapInArrow(answer, f"to int, answers array<struct<{ANSWER}>>")
+               .repartitionById(blocks, "to").mapInArrow(_gathered, f"_answered long, _answers array<struct<{ANSWER}>>"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
