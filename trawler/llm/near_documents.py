@@ -4,7 +4,8 @@ In any order that all sets follow, sets that overlap by 75% share one of the
 first quarter of their shingles, and as many more of them as are added to that
 part. Here a sixteenth is added, and rare shingles come first. An index lists,
 for each shingle, the sets that have it in their first part and at which
-position; sizes and positions tell which entries of a list can be skipped.
+position; sizes, positions and the number of listed items before them tell which
+entries of a list can be skipped.
 
 Equal sets count as one. Of the others, each first compares itself with one
 set that shares its earliest shingles. Sets close to such an anchor then take
@@ -19,7 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trawler.llm.counters import count_hashes
@@ -31,7 +32,7 @@ SHINGLE = 5
 COUNTERS = 1 << 22
 COMMON = 64  # shingles whose counter is fuller than this, and than four times the mean, come last
 MORE = 16  # one in so many shingles is added to a set's first part, and must be shared on top
-EARLY = 8  # positions that decide on a set's anchor
+EARLY = 8  # lists that decide on a set's anchor
 SPARE = np.uint64(15)  # 48 bits are enough to tell the shingles of two sets apart
 FAR = 0.25  # the largest distance of a link: 1 less the shared part of the union
 
@@ -96,7 +97,10 @@ def _index_requests(batch: pa.RecordBatch, common: np.ndarray, blocks: int) -> I
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``shingle, key, size, position, lead, lead_size`` where several sets list a shingle; ``lead`` has the least key."""
+    """``shingle, key, size, position, least`` where several sets list a shingle.
+
+    ``least`` is the smallest size in the list that is large enough for a link.
+    """
     blocks: dict[int, list[dict]] = {}
     for batch in batches:
         for row in range(batch.num_rows):
@@ -111,16 +115,18 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.argsort(hashes, kind="stable")
         first = np.flatnonzero(np.append(True, np.diff(hashes[order]) != 0))
         order = order[np.repeat(np.diff(np.append(first, len(order))) > 1, np.diff(np.append(first, len(order))))]
-        order = order[np.lexsort((key[order], hashes[order]))]
+        order = order[np.lexsort((key[order], size[order], hashes[order]))]
         hashes, key, size, position = hashes[order], key[order], size[order], position[order]
         new = np.append(True, (np.diff(hashes) != 0) | (np.diff(key) != 0))[:len(key)]
         hashes, key, size, position = hashes[new], key[new], size[new], position[new]
         first = np.flatnonzero(np.append(True, np.diff(hashes) != 0)[:len(key)])
         counts = np.diff(np.append(first, len(key)))
-        lead, several = np.repeat(first, counts), np.repeat(counts > 1, counts)
+        several = np.repeat(counts > 1, counts)
+        start = np.repeat(np.arange(len(first)), counts) * (size.max(initial=0) + 1)
+        least = size[np.searchsorted(start + size, start + (3 * size + 3) // 4)]
         yield pa.record_batch({"shingle": pa.array(hashes.view(np.int64)[several]), "key": pa.array(key[several]),
                                "size": pa.array(size[several]), "position": pa.array(position[several]),
-                               "lead": pa.array(key[lead][several]), "lead_size": pa.array(size[lead][several])})
+                               "least": pa.array(least[several])})
 
 
 def _overlaps(texts: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
@@ -185,18 +191,23 @@ def _sides(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _candidates(entries: DataFrame, by: str) -> DataFrame:
     """Pairs ``by_a, by_b`` of different components that may hold a link, for entries of a set or a group of sets.
 
-    An entry has the range of its sets' sizes and its last position and longest
-    rest in the list. Those skip list entries: two sets that share an item can
-    have no more in common than the shorter part before it and the shorter rest.
+    An entry has the range of its sets' sizes, the most listed items ``before`` it
+    and the longest ``rest``. Those skip list entries: two sets that share an item
+    can have no more in common than the fewer items before it and the shorter rest.
+    A pair's shared lists and all that the larger set has outside its first part
+    must be enough for a link.
     """
+    unlisted = 3 / 4 - 1 / MORE
     left, right = _sides(entries)
-    most = F.least("position_a", "position_b") + F.least("rest_a", "rest_b")
+    most = F.least("before_a", "before_b") + F.least("rest_a", "rest_b")
     return (left.join(right, "shingle")
             .filter((F.col("component_a") < F.col("component_b")) & (4 * F.col("largest_a") >= 3 * F.col("smallest_b"))
                     & (4 * F.col("largest_b") >= 3 * F.col("smallest_a"))
                     & (7 * most >= 3 * (F.col("smallest_a") + F.col("smallest_b"))))
-            .groupBy(f"{by}_a", f"{by}_b").agg(F.count("*").alias("shared"), F.min(F.least("smallest_a", "smallest_b")).alias("size"))
-            .filter(F.col("shared") > F.floor(F.col("size") / MORE)).select(f"{by}_a", f"{by}_b"))
+            .groupBy(f"{by}_a", f"{by}_b").agg(F.count("*").alias("shared"), F.min("smallest_a").alias("smallest_a"),
+                 F.min("smallest_b").alias("smallest_b"), F.max(F.greatest("largest_a", "largest_b")).alias("largest"))
+            .filter(7 * (F.col("shared") + 1 + unlisted * F.col("largest")) >= 3 * (F.col("smallest_a") + F.col("smallest_b")))
+            .select(f"{by}_a", f"{by}_b"))
 
 
 def group_near_documents(documents: DataFrame) -> DataFrame:
@@ -229,13 +240,21 @@ def group_near_documents(documents: DataFrame) -> DataFrame:
             yield from _index_requests(batch, common, blocks)
 
     listed = texts.mapInArrow(ask, "block int, keys binary, sizes binary, hashes binary, owner binary, position binary")
-    lists = store(listed.repartitionById(blocks, "block").mapInArrow(
-        _shared, "shingle long, key long, size long, position long, lead long, lead_size long"), f"{folder}/lists")
-
-    # Each set's anchor: the set that leads most of its earliest lists.
-    votes = (lists.filter((F.col("position") < EARLY) & (F.col("key") != F.col("lead"))
-                          & (4 * F.least("size", "lead_size") >= 3 * F.greatest("size", "lead_size")))
-             .groupBy("key", "lead").count())
+    lists = listed.repartitionById(blocks, "block").mapInArrow(
+        _shared, "shingle long, key long, size long, position long, least long")
+    # Only listed items can be shared. Where those before an entry and all after it are too
+    # few for a link with even the smallest possible partner, the entry is skipped.
+    earlier = F.count("*").over(Window.partitionBy("key").orderBy("position")) - 1
+    lists = store(lists.withColumn("before", earlier).withColumn("rest", F.col("size") - F.col("position"))
+                  .filter(7 * (F.col("before") + F.col("rest")) >= 3 * (F.col("size") + F.col("least")))
+                  .select("shingle", "key", "size", "before", "rest", (F.col("position") - F.col("before")).alias("own")),
+                  f"{folder}/lists")
+
+    # Each set's anchor, from its earliest lists: of the sets of about its size, the one
+    # with the fewest items of its own, which is the middle of a group of edited copies.
+    early = lists.filter(F.col("before") < EARLY).withColumn("scale", F.floor(F.log("size") / F.log(F.lit(4 / 3))))
+    middle = early.groupBy("shingle", "scale").agg(F.min_by("key", F.struct("own", "key")).alias("lead"))
+    votes = early.join(middle, ["shingle", "scale"]).filter("key != lead").groupBy("key", "lead").count()
     chosen = votes.groupBy(F.col("key").alias("b")).agg(F.max_by("lead", F.struct("count", "lead")).alias("a"))
     stars = _overlaps(texts, store(chosen, f"{folder}/chosen"), f"{folder}/stars").filter("linked")
     groups = linked_groups(stars.select("a", "b"))
@@ -245,15 +264,14 @@ def group_near_documents(documents: DataFrame) -> DataFrame:
 
     # Lists that hold more than one group so far.
     entries = (lists.join(members, "key", "left")
-               .select("shingle", "key", "position", (F.col("size") - F.col("position")).alias("rest"),
-                       F.col("size").alias("smallest"), F.col("size").alias("largest"),
+               .select("shingle", "key", "before", "rest", F.col("size").alias("smallest"), F.col("size").alias("largest"),
                        F.coalesce("component", "key").alias("component"), F.coalesce("anchor", "key").alias("anchor"),
                        F.coalesce("distance", F.lit(0.0)).alias("distance")))
     mixed_lists = (entries.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                    .filter("low < high").select("shingle"))
     entries = store(entries.join(mixed_lists, "shingle"), f"{folder}/entries")
     by_anchor = entries.groupBy("shingle", "anchor", "component").agg(
-        F.max("position").alias("position"), F.max("rest").alias("rest"), F.min("smallest").alias("smallest"),
+        F.max("before").alias("before"), F.max("rest").alias("rest"), F.min("smallest").alias("smallest"),
         F.max("largest").alias("largest"))
     pairs = _candidates(by_anchor, "anchor").withColumnsRenamed({"anchor_a": "a", "anchor_b": "b"})
     between = _overlaps(texts, store(pairs, f"{folder}/pairs"), f"{folder}/anchors")
