@@ -156,12 +156,12 @@ def find_personal_data(documents: DataFrame, field: Field | None = None) -> Data
     model only adds spans that touch no pattern match. A null or empty text has
     none. Repeated rows get the same spans.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(field or train_field())
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(field or train_field()))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = [[dict(kind=KINDS[k], start=s, end=e, by_pattern=p) for k, s, e, p in spans]
-                    for spans in _all_spans(shared.value, batch)]
+                    for spans in _all_spans(Field(*shared.value), batch)]
             yield pa.record_batch([*batch.columns, pa.array(rows, SPANS)], names=[*batch.schema.names, "personal_data"])
 
     documents = documents.drop("personal_data").withColumn("text", F.col("text").cast("string"))
@@ -175,12 +175,12 @@ def mask_personal_data(documents: DataFrame, field: Field | None = None) -> Data
     Spans that overlap are replaced as one, named after the first. Texts
     without personal data, and null texts, stay as they are.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(field or train_field())
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(field or train_field()))
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = batch.column("text").to_pylist()
-            for row, spans in enumerate(_all_spans(shared.value, batch)):
+            for row, spans in enumerate(_all_spans(Field(*shared.value), batch)):
                 if spans:
                     parts, at = [], 0
                     for kind, start, end, _ in sorted(spans, key=lambda span: (span[1], -span[2])):

@@ -141,7 +141,7 @@ def score(documents: DataFrame, lexicon: Lexicon, chance: float = 0.01) -> DataF
     runs of letters and digits) and ``score``. A null or empty text has no
     passage and scores as low as a text can. Repeated rows score alike.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(lexicon)
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(lexicon))  # tasks need no copy of the class
     keep = [c for c in documents.columns if c != "text"]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
