@@ -173,6 +173,32 @@ def test_license_notices_are_found_anywhere(spark):
     assert {(i, name) for i, (name, _) in enumerate(licenses.NOTICES)} <= found and {d for d, _ in found} <= set(range(len(rows)))
 
 
+def test_license_versions_and_variants_are_told_apart(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU %s Public License as "
+           "published by the Free Software Foundation, either version %s of the License, or (at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+           "conditions are met:\n1. Redistributions of source code must retain the above copyright notice, this list of conditions and "
+           "the following disclaimer.\n2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+           "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.\n%s"
+           "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\"")
+    third = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+             "derived from this software without specific prior written permission.\n")
+    isc = ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided "
+           "that the above copyright notice and this permission notice appear in all copies.")
+    texts = [({"GPL-2.0"}, gnu % ("General", "2")), ({"GPL-3.0"}, gnu % ("General", "3")), ({"LGPL-2.1"}, gnu % ("Lesser General", "2.1")),
+             ({"LGPL-3.0"}, gnu % ("Lesser General", "3")), ({"AGPL-3.0"}, gnu % ("Affero General", "3")),
+             ({"GPL-2.0", "LGPL-3.0"}, gnu % ("General", "2") + gnu % ("Lesser General", "3")),
+             ({"BSD-2-Clause"}, bsd % ""), ({"BSD-3-Clause"}, bsd % third), ({"ISC"}, isc),
+             ({"Unlicense"}, "This is free and unencumbered software released into the public domain."),
+             ({"CC0-1.0"}, "See https://creativecommons.org/publicdomain/zero/1.0/ for more."),
+             ({"LicenseRef-All-Rights-Reserved"}, "The end. All rights reserved."), (set(), "All the rights were reserved for others.")]
+    table = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = defaultdict(set)
+    for row in licenses.scan_licenses(table, licenses.notices(spark)).collect():
+        found[row.doc_id].add(row.license)
+    assert [found[i] for i in range(len(texts))] == [names for names, _ in texts]
+
+
 def test_toxicity_learns_passages(spark):
     random = Random(2)
     rows = []
