@@ -7,11 +7,13 @@ from collections import defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from trawler.llm import licenses, mixing, near_documents, packing, personal_data, repeated_passages, token_counts, toxicity
+from trawler.llm.words import find_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, size int"
@@ -211,3 +213,27 @@ def test_toxicity_learns_passages(spark):
     scored = toxicity.score(table, toxicity.fit(table.filter("doc_id % 5 != 0"))).filter("doc_id % 5 = 0 or doc_id is null").collect()
     assert all((r.toxicity >= 0.5) == bool(r.toxic) for r in scored)
     assert all(0 <= r.toxicity <= 1 for r in scored)
+
+
+def test_toxic_passages_after_a_stronger_one_are_found(spark):
+    weights = np.full(1 << 16, -1.0)
+    column = pa.array(["vile"])  # a made-up toxic word
+    weights[toxicity._cells(find_words(column, lower=True), len(weights))] = 5
+    lexicon = toxicity.Lexicon(weights, 0.001, np.array([0.0, 1.0]), np.array([0.0, 1.0]))
+    text = " ".join(["fine"] * 3 + ["vile"] * 4 + ["fine"] * 12 + ["vile"] * 2 + ["fine"] * 30 + ["vile"] * 3)
+    rows = toxicity.score(spark.createDataFrame([(1, text), (2, "fine"), (3, text)], "doc_id long, text string"), lexicon).collect()
+    expected = [(3, 7, 20.0), (19, 21, 10.0), (51, 54, 15.0)]
+    assert {r.doc_id: [tuple(p) for p in r.toxic_passages] for r in rows} == {1: expected, 2: [], 3: expected}
+
+
+def test_stretches_are_the_best_ones_of_what_is_left():
+    def best(gains, at=0):
+        score, start, stop = max(((sum(gains[i:j]), -i, -j) for i in range(len(gains)) for j in range(i + 1, len(gains) + 1)), default=(0, 0, 0))
+        if score <= 0:
+            return []
+        return [*best(gains[:-start], at), (at - start, at - stop, score), *best(gains[-stop:], at - stop)]
+
+    random = Random(4)
+    for _ in range(300):
+        gains = [random.randrange(-10**6, 10**6) for _ in range(random.randrange(25))]
+        assert toxicity.stretches(np.array(gains, float)) == best(gains)

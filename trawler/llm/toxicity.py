@@ -59,7 +59,8 @@ def passages(words: Words, gains: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     """``doc, start, stop, score`` of the best stretch of each run of words that stays above its start.
 
     A run ends where the sum of gains falls to a new low; ``start`` and
-    ``stop`` are positions in ``gains``.
+    ``stop`` are positions in ``gains``. What follows a run's best stretch may
+    hold more stretches, which gain no more than that one; see ``stretches``.
     """
     doc = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
     if not len(gains):
@@ -77,6 +78,30 @@ def passages(words: Words, gains: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return doc[starts], starts, stop, score
 
 
+def stretches(gains: np.ndarray) -> list[tuple[int, int, float]]:
+    """``start, stop, score`` of all maximal scoring stretches, in order, by Ruzzo and Tompa's linear scan.
+
+    These are the best stretch, the best ones of what is left on both sides of it, and so on.
+    """
+    found: list[tuple[int, int, float, float, int]] = []  # start, stop, sums before and after, nearest earlier one from a lower sum
+    total = 0.0
+    for at, gain in enumerate(gains.tolist()):
+        before, total = total, total + gain
+        if gain <= 0:
+            continue
+        start, low, under = at, before, len(found) - 1
+        while under >= 0:
+            first, _, lower, high, next_under = found[under]
+            if lower < low:
+                if high >= total:
+                    break
+                del found[under:]
+                start, low = first, lower
+            under = next_under
+        found.append((start, at + 1, low, total, under))
+    return [(start, stop, high - low) for start, stop, low, high, _ in found]
+
+
 def _best(words: Words, gains: np.ndarray) -> np.ndarray:
     """Each document's highest passage score, 0 at least."""
     best = np.zeros(len(words.first) - 1)
@@ -154,10 +179,13 @@ def score(documents: DataFrame, lexicon: Lexicon, chance: float = 0.01) -> DataF
             best = np.zeros(batch.num_rows)
             np.maximum.at(best, doc, gain)
             found: list[list[dict]] = [[] for _ in range(batch.num_rows)]
-            for i in np.flatnonzero(gain - level[doc] > -np.log(-np.log1p(-chance))):
+            least = level - np.log(-np.log1p(-chance))
+            ends = np.append(start[1:], len(gains))
+            for i in np.flatnonzero(gain > least[doc]):
+                rest = [(stop[i] + a, stop[i] + b, more) for a, b, more in stretches(gains[stop[i]:ends[i]]) if more > least[doc[i]]]
                 first = words.first[doc[i]]
-                found[doc[i]].append({"start": int(start[i] - first), "stop": int(stop[i] - first),
-                                      "score": float(gain[i])})
+                found[doc[i]] += [{"start": int(a - first), "stop": int(b - first), "score": float(high)}
+                                  for a, b, high in [(start[i], stop[i], gain[i]), *rest]]
             toxicity = np.interp(best - level, excess, share)
             yield pa.record_batch([*(batch.column(c) for c in keep), pa.array(toxicity), pa.array(found, PASSAGES)],
                                   names=[*keep, "toxicity", "toxic_passages"])
