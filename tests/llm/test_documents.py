@@ -167,6 +167,18 @@ def test_personal_data_patterns_and_model(spark):
     assert masked[2] == "ring [phone] now" and masked[3] == texts[3] and masked[4] is None
 
 
+def test_personal_data_in_formats_without_an_example(spark):
+    # Made-up personal data, written in ways that no training sentence holds.
+    texts = ["My number is (415)-555-0134.", "(reach me: 415-555.0188)", "host 2001:db8:1:2::5 is down", "from fe80::a1b2:3c4d:77, again",
+             "on 2023-01-15 at 10:15:00 we had 1.25.3 and 12.11.2020", "population 1.234.567 and ISBN 978-0-306-40615-7", "\"415-555-0188.\""]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, texts[r.doc_id][s.start:s.end]) for s in r.personal_data]
+             for r in personal_data.find_personal_data(rows).collect()}
+    assert [found[i] for i in range(len(texts))] == [
+        [("phone", "(415)-555-0134")], [("phone", "415-555.0188")], [("ip", "2001:db8:1:2::5")], [("ip", "fe80::a1b2:3c4d:77")], [], [],
+        [("phone", "415-555-0188")]]
+
+
 def test_license_notices_are_found_anywhere(spark):
     filler = "word%d " * 50 % tuple(range(50))
     rows = [(i, filler[:i * 7] + " " + notice.upper() + " " + filler) for i, (_, notice) in enumerate(licenses.NOTICES)]

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trawler.llm.crf import Field, decode, scores, train, word_shapes
+from trawler.llm.crf import Field, decode, scores, train, trimmed, word_features
 from trawler.llm.words import slices, utf8
 
 KINDS = ("email", "ip", "card", "phone")
@@ -40,6 +40,23 @@ The card {card|4111-1111-1111-1112} was refused.
 paid with {card|4000 0000 0000 0001} yesterday
 the host {ip|2001:db8:0:0:0:0:0:1} did not answer
 from {ip|fe80:0:0:0:1:2:3:4} to the gateway
+call {phone|(718)555-0161} or {phone|646.555.0190} today
+ring {phone|303/555-0127} or {phone|5035550148} at night
+office {phone|040/5550127} and {phone|0711/555012}, closed on Monday
+the address {ip|2001:db8::8a2e:370:7334} is {ip|fe80::1ff:fe23} here
+ping {ip|2001:db8:85a3::7334} and {ip|::1} from {ip|2001:0db8:85a3:0000:0000:8a2e:0370:7334}
+routes {ip|fd00::c0a8:1f} and {ip|fe80::d4:e5f6:a7b8} to {ip|2a00:1450:4001:81b::200e}.
+The serial numbers 9807915762804490 and 4845168114407329 were left out.
+number 7536784127813050 4845168114407329 and 5512098833417206
+There were 300 400 and 192 168 items in 12 500 boxes, 1 200 000 in all.
+v2.0.1-3 11-21-31 7/4/1976 04-07-1976 2.345.678,10 3.4.5 9/10/2011
+It began at 10:30:45 and ended at 11:02:07, or 9:15.
+call std::vector2 or ns1::f(3) with z::b2 and x1::y
+Release 10.4.11 of 17.05.2024 replaces 3.12.0 and 1.2.
+Sold 1,250,000 copies for $3,400,000.00 in 12/2019 and 2020/21.
+MAC 00:1a:2b:3c:4d:5e and ratio 16:9, verse 3:16-18
+The id 1715948400 and 20240517103045 came with 8839201.
+See 10.1000/182 and RFC-2119, ISO 8601-1:2019, 0-306-40615-2.
 In 1998 there were 250 people at the meeting.
 It costs $12.50, or 1,200 for a hundred.
 On 2024-05-17 at 10:30 we met for 45 minutes.
@@ -113,32 +130,32 @@ def train_field(labelled: str = LABELLED) -> Field:
             if kind:
                 marks.append((len(plain), len(plain) + len(marked), KINDS.index(kind) + 1))
             plain += marked or other
-        words, shapes = word_shapes(*utf8(pa.array([plain])))
-        labels = np.zeros(len(shapes), np.int64)
+        words, features = word_features(*utf8(pa.array([plain])))
+        labels = np.zeros(len(features), np.int64)
         for start, end, label in marks:
             labels[(words.end > start) & (words.start < end)] = label
-        texts.append((shapes, labels))
+        texts.append((features, labels))
     return train(texts, len(KINDS) + 1)
 
 
 def _model_spans(field: Field, batch: pa.RecordBatch) -> list[list[tuple[int, int, int]]]:
     """For each text, ``kind, start, end`` in code points of what the random field marks."""
     data, offsets = utf8(batch.column("text"))
-    words, shapes = word_shapes(data, offsets)
-    labels = decode(field, scores(field, shapes, words.first), words.first)
+    words, features = word_features(data, offsets)
+    labels = decode(field, scores(field, features), words.first)
     found: list[list[tuple[int, int, int]]] = [[] for _ in range(batch.num_rows)]
     marked = np.flatnonzero(labels)
     if not len(marked):
         return found
+    core = trimmed(data, words)
     doc = np.searchsorted(words.first, marked, "right") - 1
     new = np.flatnonzero((np.diff(marked, prepend=-2) > 1) | (np.diff(labels[marked], prepend=0) != 0)
                          | (np.diff(doc, prepend=-1) != 0))
     for i, upto in zip(new, [*new[1:], len(marked)], strict=True):
         begin = offsets[doc[i]]
-        start, end = words.start[marked[i]], words.end[marked[upto - 1]]
+        start, end = core.start[marked[i]], core.end[marked[upto - 1]]
         before = len(bytes(data[begin:start]).decode())
-        text = bytes(data[start:end]).decode()
-        inner = text.rstrip(".,;:!?\"'")
+        inner = bytes(data[start:end]).decode().rstrip(".,;:!?\"'")
         found[doc[i]].append((int(labels[marked[i]]) - 1, before, before + len(inner)))
     return found
 
