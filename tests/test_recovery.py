@@ -10,6 +10,7 @@ from trawler.operators.fetch import StoredResponses
 from trawler.operators.learn import poi_type_classifier
 from trawler.operators.links import linked_groups
 from trawler.plans import harvest as H
+from trawler.sources.progress import legacy_log_offsets
 from trawler.tables import LinkTables
 
 
@@ -51,3 +52,12 @@ def test_linked_groups_of_chains_and_stars(spark):
     random.shuffle(links)
     got = {r.id: r.component for r in linked_groups(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**{i: 100 for i in range(100, 151)}, **{i: 7 for i in range(200, 260)}, 7: 7, 5: 5, 1: 1, 2: 1}
+
+
+def test_log_numbers_of_any_length_are_counted(spark):
+    # Made-up log lines, two of them longer than any decimal type.
+    lines = ["7", " 007", "0", "000", "1" * 45, "0" + "1" * 45, "2" * 45, "x", "", None]
+    logs = spark.createDataFrame([("root", "log", i, line) for i, line in enumerate(lines)],
+                                 "links_root string, log_name string, line_no long, line string")
+    row = legacy_log_offsets(logs).first()
+    assert (row.n_lines, row.n_distinct) == (10, 4)

@@ -73,7 +73,8 @@ def legacy_log_offsets(done_logs: DataFrame) -> DataFrame:
     """Per old-format log: its last line, the offset it gives, and line counts."""
     logs = done_logs.dropDuplicates(["links_root", "log_name", "line_no"])
     s = strip_ws(F.col("line"))
-    numeric = F.when(s.rlike("^[0-9]+$"), s.try_cast("decimal(38,0)"))
+    # Digits without leading zeros tell numbers of any length apart.
+    numeric = F.when(s.rlike("^[0-9]+$"), F.regexp_replace(s, "^0+(?=[0-9])", ""))
     return (logs.groupBy("links_root", "log_name")
             .agg(F.max_by("line", "line_no").alias("last_line"),
                  F.count(F.lit(1)).alias("n_lines"),
@@ -109,7 +110,7 @@ LEGACY_LOG_OFFSETS_SQL = f"""WITH logs_ AS (SELECT DISTINCT links_root, log_name
 per_log_ AS (
   SELECT links_root, log_name, arg_max(line, line_no) AS last_line, count(*) AS n_lines,
     count(DISTINCT CASE WHEN regexp_matches(trim(line, {WS_SQL}), '^[0-9]+$')
-                        THEN CAST(trim(line, {WS_SQL}) AS HUGEINT) END) AS n_distinct
+                        THEN regexp_replace(trim(line, {WS_SQL}), '^0+([0-9])', '\\1') END) AS n_distinct
   FROM logs_ GROUP BY links_root, log_name)
 SELECT links_root, log_name, last_line,
   CASE WHEN regexp_matches(trim(last_line, {WS_SQL}), '^[0-9]+$') THEN CAST(trim(last_line, {WS_SQL}) AS BIGINT)
