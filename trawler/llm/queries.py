@@ -1,7 +1,7 @@
 """Ready-to-run jobs over a folder of Parquet tables; each takes ``(spark, folder)``.
 
 ``documents`` holds ``doc_id, text, lang, source``, ``labels`` marks some of them
-as toxic, and ``embeddings`` holds ``vec_id, embedding``.
+as toxic, ``benchmark`` holds ``item_id, text`` and ``embeddings`` ``vec_id, embedding``.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawler.llm import licenses, mixing, near_documents, near_vectors, packing, personal_data
-from trawler.llm import repeated_passages, token_counts, top_matches, toxicity
+from trawler.llm import lexical_search, licenses, mixing, multi_index, near_documents, near_vectors, packing, personal_data
+from trawler.llm import periodic_runs, repeated_passages, token_counts, top_matches, toxicity
 from trawler.session import read_table
 
 # At most so many labelled documents train the toxicity lexicon; their ids reach every task.
@@ -100,3 +100,27 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
                          F.size("toxic_passages").alias("n_passages"))
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """Each document's periodic runs: their number, the one with most repeats, and digests of all and of the collapsed text."""
+    found = periodic_runs.find_periodic_runs(documents.select("doc_id", "text"))
+    exponent = lambda run: run["length"].cast("double") / run["period"]
+    most = F.array_max(F.transform("runs", lambda run: F.struct(
+        exponent(run).alias("exponent"), (-run["start"]).alias("before"), (-run["period"]).alias("shorter"), run["length"].alias("length"))))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", *(run[c].cast("string") for c in ("start", "length", "period"))), F.lit("\n")))
+    found = found.withColumn("most", most)
+    length, period = F.col("most.length"), -F.col("most.shorter")
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("most.before")).alias("start"),
+                        length.alias("length"), period.alias("period"), F.expr("1000 * most.length div -most.shorter").alias("exponent_milli"),
+                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, by weighted terms."""
+    return lexical_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """About the five nearest of all embeddings for every fiftieth one."""
+    return multi_index.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
