@@ -30,7 +30,7 @@ from trawler.session import new_work_dir, store
 
 SHINGLE = 5
 COUNTERS = 1 << 22
-COMMON = 64  # shingles whose counter is fuller than this, and than four times the mean, come last
+LEVELS = 16  # levels of frequency for each doubling of a shingle's counter
 MORE = 16  # one in so many shingles is added to a set's first part, and must be shared on top
 EARLY = 8  # lists that decide on a set's anchor
 SPARE = np.uint64(15)  # 48 bits are enough to tell the shingles of two sets apart
@@ -66,7 +66,16 @@ def set_keys(sets: list[np.ndarray]) -> np.ndarray:
     return mixed(total[ends] - total[ends - sizes.astype(np.int64)] + sizes).view(np.int64)
 
 
-def _index_requests(batch: pa.RecordBatch, common: np.ndarray, blocks: int) -> Iterator[pa.RecordBatch]:
+def frequency_levels(counts: np.ndarray) -> np.ndarray:
+    """A level from 0 to 255 for each counter, higher for fuller ones; the mean is at 64.
+
+    Other shingles on the same counter add about the mean, so levels are narrow enough to show small excesses.
+    """
+    above_mean = np.log2((counts + 1) / (counts.mean() + 1))
+    return np.clip(64 + LEVELS * above_mean, 0, 255).astype(np.uint8)
+
+
+def _index_requests(batch: pa.RecordBatch, levels: np.ndarray, blocks: int) -> Iterator[pa.RecordBatch]:
     """The first parts of the slice's distinct sets, for each block of the index."""
     sets = shingle_sets(batch)
     keys, rows = np.unique(set_keys(sets), return_index=True)
@@ -75,9 +84,7 @@ def _index_requests(batch: pa.RecordBatch, common: np.ndarray, blocks: int) -> I
     firsts = np.where(sizes > 0, sizes - (3 * sizes + 3) // 4 + 1 + sizes // MORE, 0)
     if not firsts.sum():
         return
-    last = [common[_cells(s)] for s in sets]
-    hashes = np.concatenate([(np.concatenate([s[~late], s[late]]) if late.any() else s)[:n]
-                             for s, late, n in zip(sets, last, firsts, strict=True)])
+    hashes = np.concatenate([s[np.argsort(levels[_cells(s)], kind="stable")[:n]] for s, n in zip(sets, firsts, strict=True)])
     owner = np.repeat(np.arange(len(sets)), firsts)
     position = np.arange(len(hashes)) - np.repeat(np.cumsum(firsts) - firsts, firsts)
     spread = mixed(hashes)  # first parts hold low numbers, which must not decide on the block
@@ -129,17 +136,13 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "least": pa.array(least[several])})
 
 
-def _overlaps(texts: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
-    """``pairs`` of set keys ``a, b`` with ``distance`` and ``linked``, from the full sets.
-
-    Only sets that the pairs mention leave their tasks, or nearly so: a table of
-    fixed size marks them. A set with many partners is copied once for every 64.
-    """
+def _listed_sets(texts: DataFrame, lists: DataFrame) -> DataFrame:
+    """``key, items``: the full sets that ``lists`` mention, and few others: a table of fixed size marks them."""
     def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             yield _cells(mixed(batch.column("key").to_numpy().view(np.uint64)) >> np.uint64(1))
 
-    marks = count_hashes(pairs.select(F.explode(F.array("a", "b")).alias("key")), wanted, COUNTERS) > 0
+    marks = count_hashes(lists.select("key"), wanted, COUNTERS) > 0
     shared = texts.sparkSession.sparkContext.broadcast(np.packbits(marks))
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,6 +158,14 @@ def _overlaps(texts: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
             yield pa.record_batch({"key": pa.array(keys[rows]), "items": pa.array(
                 [planes(np.diff(sets[r] >> SPARE, prepend=np.uint64(0))) for r in rows], pa.binary())})
 
+    return texts.mapInArrow(full_sets, "key long, items binary")
+
+
+def _overlaps(sets: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
+    """``pairs`` of set keys ``a, b`` with ``distance`` and ``linked``, from the full ``sets``.
+
+    A set with many partners is copied once for every 64.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
@@ -168,7 +179,6 @@ def _overlaps(texts: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
             yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b"),
                                    "distance": pa.array(distance, pa.float64()), "linked": pa.array(linked, pa.bool_())})
 
-    sets = store(texts.mapInArrow(full_sets, "key long, items binary"), f"{folder}/sets")
     many = store(pairs.groupBy("a").count().filter("count > 64")
                  .select("a", F.ceil(F.col("count") / 64).cast("int").alias("parts")), f"{folder}/many")
     dealt = pairs.select("a", "b").join(many, "a", "left").select(
@@ -232,12 +242,11 @@ def group_near_documents(documents: DataFrame) -> DataFrame:
             yield _cells(np.concatenate([*shingle_sets(batch), np.empty(0, np.uint64)]))
 
     counts = count_hashes(texts, items, COUNTERS)
-    shared = spark.sparkContext.broadcast(np.packbits(counts > max(COMMON, 4 * counts.mean())))
+    shared = spark.sparkContext.broadcast(frequency_levels(counts))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = np.unpackbits(shared.value).astype(bool)
         for batch in slices(batches):
-            yield from _index_requests(batch, common, blocks)
+            yield from _index_requests(batch, shared.value, blocks)
 
     listed = texts.mapInArrow(ask, "block int, keys binary, sizes binary, hashes binary, owner binary, position binary")
     lists = listed.repartitionById(blocks, "block").mapInArrow(
@@ -250,13 +259,15 @@ def group_near_documents(documents: DataFrame) -> DataFrame:
                   .select("shingle", "key", "size", "before", "rest", (F.col("position") - F.col("before")).alias("own")),
                   f"{folder}/lists")
 
+    sets = store(_listed_sets(texts, lists), f"{folder}/sets")
+
     # Each set's anchor, from its earliest lists: of the sets of about its size, the one
     # with the fewest items of its own, which is the middle of a group of edited copies.
     early = lists.filter(F.col("before") < EARLY).withColumn("scale", F.floor(F.log("size") / F.log(F.lit(4 / 3))))
     middle = early.groupBy("shingle", "scale").agg(F.min_by("key", F.struct("own", "key")).alias("lead"))
     votes = early.join(middle, ["shingle", "scale"]).filter("key != lead").groupBy("key", "lead").count()
     chosen = votes.groupBy(F.col("key").alias("b")).agg(F.max_by("lead", F.struct("count", "lead")).alias("a"))
-    stars = _overlaps(texts, store(chosen, f"{folder}/chosen"), f"{folder}/stars").filter("linked")
+    stars = _overlaps(sets, store(chosen, f"{folder}/chosen"), f"{folder}/stars").filter("linked")
     groups = linked_groups(stars.select("a", "b"))
     members = store(groups.join(stars.select(F.col("b").alias("id"), F.col("a").alias("anchor"), "distance"), "id", "left")
                     .select(F.col("id").alias("key"), "component", F.coalesce("anchor", "id").alias("anchor"),
@@ -274,7 +285,7 @@ def group_near_documents(documents: DataFrame) -> DataFrame:
         F.max("before").alias("before"), F.max("rest").alias("rest"), F.min("smallest").alias("smallest"),
         F.max("largest").alias("largest"))
     pairs = _candidates(by_anchor, "anchor").withColumnsRenamed({"anchor_a": "a", "anchor_b": "b"})
-    between = _overlaps(texts, store(pairs, f"{folder}/pairs"), f"{folder}/anchors")
+    between = _overlaps(sets, store(pairs, f"{folder}/pairs"), f"{folder}/anchors")
     links = stars.unionByName(between.filter("linked")).select("a", "b")
     groups = linked_groups(links)
 
@@ -296,7 +307,7 @@ def group_near_documents(documents: DataFrame) -> DataFrame:
         near = (open_pairs.join(own("a"), "a").join(own("b"), "b")
                 .join(unsure.withColumnsRenamed({"a": "anchor_a", "b": "anchor_b"}), ["anchor_a", "anchor_b"])
                 .filter(F.col("distance") - F.col("distance_a") - F.col("distance_b") <= FAR + 1e-9).select("a", "b"))
-        rest = _overlaps(texts, store(near, f"{folder}/near"), f"{folder}/rest")
+        rest = _overlaps(sets, store(near, f"{folder}/near"), f"{folder}/rest")
         groups = linked_groups(links.unionByName(rest.filter("linked").select("a", "b")))
     return _labelled(texts, groups, folder)
 
