@@ -61,3 +61,11 @@ def test_log_numbers_of_any_length_are_counted(spark):
                                  "links_root string, log_name string, line_no long, line string")
     row = legacy_log_offsets(logs).first()
     assert (row.n_lines, row.n_distinct) == (10, 4)
+
+
+def test_linked_groups_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("trawler.operators.links.HELD_LINKS", 3)
+    chain = [(i, i + 1) for i in range(300)] + [(1000, i) for i in range(1001, 1100)]
+    links = spark.createDataFrame(chain, "a long, b long").repartition(20)
+    got = {r.id: r.component for r in linked_groups(links).collect()}
+    assert got == {**dict.fromkeys(range(301), 0), **dict.fromkeys(range(1000, 1100), 1000)}
