@@ -29,7 +29,7 @@ from trawler.operators.links import linked_groups
 from trawler.session import new_work_dir, store
 
 SHINGLE = 5
-COUNTERS = 1 << 22
+COUNTERS = 1 << 21
 LEVELS = 16  # levels of frequency for each doubling of a shingle's counter
 MORE = 16  # one in so many shingles is added to a set's first part, and must be shared on top
 EARLY = 8  # lists that decide on a set's anchor
@@ -136,14 +136,22 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "least": pa.array(least[several])})
 
 
-def _listed_sets(texts: DataFrame, lists: DataFrame) -> DataFrame:
-    """``key, items``: the full sets that ``lists`` mention, and few others: a table of fixed size marks them."""
+def _marks(keys: DataFrame) -> np.ndarray:
+    """A table of fixed size that marks the set keys in column ``key``, packed to bits."""
     def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
-            yield _cells(mixed(batch.column("key").to_numpy().view(np.uint64)) >> np.uint64(1))
+            yield _marks_of(batch.column("key").to_numpy())
+
+    return np.packbits(count_hashes(keys.select("key"), wanted, COUNTERS) > 0)
+
 
-    marks = count_hashes(lists.select("key"), wanted, COUNTERS) > 0
-    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(marks))
+def _marks_of(keys: np.ndarray) -> np.ndarray:
+    return _cells(mixed(keys.view(np.uint64)) >> np.uint64(1))
+
+
+def _listed_sets(texts: DataFrame, lists: DataFrame) -> DataFrame:
+    """``key, items``: the full sets that ``lists`` mention, and few others."""
+    shared = texts.sparkSession.sparkContext.broadcast(_marks(lists))
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked, seen = np.unpackbits(shared.value).astype(bool), set()
@@ -151,7 +159,7 @@ def _listed_sets(texts: DataFrame, lists: DataFrame) -> DataFrame:
             sets = shingle_sets(batch)
             keys = set_keys(sets)
             rows = []
-            for row in np.flatnonzero(marked[_cells(mixed(keys.view(np.uint64)) >> np.uint64(1))]):
+            for row in np.flatnonzero(marked[_marks_of(keys)]):
                 if keys[row] not in seen:
                     seen.add(keys[row])
                     rows.append(row)
@@ -161,6 +169,18 @@ def _listed_sets(texts: DataFrame, lists: DataFrame) -> DataFrame:
     return texts.mapInArrow(full_sets, "key long, items binary")
 
 
+def _only(sets: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``sets`` that ``keys`` mention, and few others, so that the rest need not be shuffled."""
+    shared = sets.sparkSession.sparkContext.broadcast(_marks(keys))
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = np.unpackbits(shared.value).astype(bool)
+        for batch in batches:
+            yield batch.filter(pa.array(marked[_marks_of(batch.column("key").to_numpy())]))
+
+    return sets.mapInArrow(select, sets.schema)
+
+
 def _overlaps(sets: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
     """``pairs`` of set keys ``a, b`` with ``distance`` and ``linked``, from the full ``sets``.
 
@@ -183,10 +203,11 @@ def _overlaps(sets: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
                  .select("a", F.ceil(F.col("count") / 64).cast("int").alias("parts")), f"{folder}/many")
     dealt = pairs.select("a", "b").join(many, "a", "left").select(
         "a", "b", F.pmod(F.xxhash64("b"), F.coalesce("parts", F.lit(1))).cast("int").alias("part"))
-    firsts = (sets.withColumnsRenamed({"key": "a"}).join(many, "a", "left")
+    firsts = (_only(sets, pairs.select(F.col("a").alias("key"))).withColumnsRenamed({"key": "a"}).join(many, "a", "left")
               .withColumn("part", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))).drop("parts"))
+    seconds = _only(sets, pairs.select(F.col("b").alias("key")))
     joined = (dealt.join(firsts, ["a", "part"])
-              .join(sets.select(F.col("key").alias("b"), F.col("items").alias("others")), "b")
+              .join(seconds.select(F.col("key").alias("b"), F.col("items").alias("others")), "b")
               .select("a", "b", "items", "others"))
     # Equal sets of several tasks give a pair several times.
     return store(joined.mapInArrow(compare, "a long, b long, distance double, linked boolean").distinct(), f"{folder}/overlaps")
@@ -253,9 +274,11 @@ def group_near_documents(documents: DataFrame) -> DataFrame:
         _shared, "shingle long, key long, size long, position long, least long")
     # Only listed items can be shared. Where those before an entry and all after it are too
     # few for a link with even the smallest possible partner, the entry is skipped.
+    # A set with a link shares the items that were added to its first part, so it is on that many lists.
     earlier = F.count("*").over(Window.partitionBy("key").orderBy("position")) - 1
-    lists = store(lists.withColumn("before", earlier).withColumn("rest", F.col("size") - F.col("position"))
-                  .filter(7 * (F.col("before") + F.col("rest")) >= 3 * (F.col("size") + F.col("least")))
+    lists = lists.withColumn("before", earlier).withColumn("listed_on", F.count("*").over(Window.partitionBy("key")))
+    lists = store(lists.withColumn("rest", F.col("size") - F.col("position"))
+                  .filter(MORE * (F.col("listed_on") + 1) >= F.col("size")).filter(7 * (F.col("before") + F.col("rest")) >= 3 * (F.col("size") + F.col("least")))
                   .select("shingle", "key", "size", "before", "rest", (F.col("position") - F.col("before")).alias("own")),
                   f"{folder}/lists")
 
