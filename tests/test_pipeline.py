@@ -143,13 +143,13 @@ def test_skip_done_rows_cases(spark):
 
 def test_keyed_merge_replaces_inserts_and_is_idempotent(spark, tmp_path):
     from trawler.sinks.keyed import merge_keyed
-    path, staging = str(tmp_path / "t"), str(tmp_path / "s")
+    path = str(tmp_path / "t")
     schema = "k long, v string"
-    merge_keyed(spark.createDataFrame([(1, "a"), (2, "b")], schema), path, ["k"], staging, buckets=4)
+    merge_keyed(spark.createDataFrame([(1, "a"), (2, "b")], schema), path, ["k"], buckets=4)
     second = spark.createDataFrame([(2, "B"), (3, "c")], schema)
-    t1 = sorted(map(tuple, merge_keyed(second, path, ["k"], staging, buckets=4).collect()))
+    t1 = sorted(map(tuple, merge_keyed(second, path, ["k"], buckets=4).collect()))
     assert t1 == [(1, "a"), (2, "B"), (3, "c")]
-    t2 = sorted(map(tuple, merge_keyed(second, path, ["k"], staging, buckets=4).collect()))
+    t2 = sorted(map(tuple, merge_keyed(second, path, ["k"], buckets=4).collect()))
     assert t2 == t1
 
 
@@ -164,7 +164,7 @@ def test_csv_export_bytes_of_the_sample_record(spark, tmp_path):
         "phone_number string, type string")
     routes = spark.createDataFrame([("/l/a.csv", "detail_a.csv")], "source_file string, export_name string")
     write_detail_csv(details, routes, str(tmp_path / "export"))
-    content = read_detail_csv(spark, str(tmp_path / "export"), routes).first().content
+    content = read_detail_csv(spark, str(tmp_path / "export")).first().content
     expected = ("\ufeffname,city,district,street,phone_number,type\r\n"
                 "\u82f9\u679c\u6811\u513f\u7ae5\u6444\u5f71,\u829c\u6e56,,,,"
                 "\u6444\u5f71\u51b2\u5370\u3001\u5370\u52a1\r\n"
@@ -264,7 +264,7 @@ def test_single_file_runs_keep_shared_basenames_apart(spark, sf001, tmp_path):
     for path in shared:
         harvest(t.link_files, t.link_lines, StoredResponses(t.responses), out, file_path=path)
     run = harvest(t.link_files, t.link_lines, StoredResponses(t.responses), out, file_path=shared[0])
-    exports = {r.source_file: r.export_name for r in run.exports(route_by_source(t.link_files, t.link_lines)).collect()}
+    exports = {r.source_file: r.export_name for r in run.exports().collect()}
     assert len({exports[p] for p in shared if p in exports}) == len([p for p in shared if p in exports]) >= 1
     details = run.details()
     assert details.filter(F.col("source_file").isin(shared)).select("source_file").distinct().count() >= 1

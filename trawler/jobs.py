@@ -309,7 +309,7 @@ def page_template_clusters(spark, folder) -> DataFrame:
 def latest_progress(spark, folder) -> DataFrame:
     latest = PR.latest_progress(_tables(spark, folder).run_progress)
     path = new_work_dir(spark, "latest-progress")
-    return merge_keyed(latest, path, PR.KEY, f"{path}-staging")
+    return merge_keyed(latest, path, PR.KEY)
 
 
 def read_progress_offsets(spark, folder) -> DataFrame:
@@ -356,13 +356,15 @@ def resume_discrepancy(spark, folder) -> DataFrame:
 
 # -- the harvest -------------------------------------------------------------------
 
-def _transport(t: LinkTables) -> FE.StoredResponses:
-    return FE.StoredResponses(t.responses)
+def _transport(t: LinkTables, transport=None):
+    """``transport``, or one that replays the stored answers."""
+    return transport or FE.StoredResponses(t.responses)
 
 
-def harvest_links(spark, folder) -> DataFrame:
+def harvest_links(spark, folder, roots=None, out_dir: str | None = None, transport=None) -> DataFrame:
+    """All detail rows of the link files under ``roots``; another run into ``out_dir`` fetches only what is left."""
     t = _tables(spark, folder)
-    return H.harvest_links(t.link_files, t.link_lines, _transport(t), new_work_dir(spark, "harvest"))
+    return H.harvest_links(t.link_files, t.link_lines, _transport(t, transport), out_dir or new_work_dir(spark, "harvest"), roots)
 
 
 def first_accepted_file(spark, folder) -> str | None:
@@ -379,10 +381,12 @@ def harvest_one_file(spark, folder, file_path: str | None = None) -> DataFrame:
                               file_path)
 
 
-def harvest_resume(spark, folder, retry_failed: bool = False) -> DataFrame:
+def harvest_resume(spark, folder, retry_failed: bool = False, roots=None, out_dir: str | None = None,
+                   transport=None) -> DataFrame:
+    """Detail rows of link rows without an outcome so far, neither in ``run_progress`` nor in ``out_dir``."""
     t = _tables(spark, folder)
-    return H.harvest_resume(t.link_files, t.link_lines, _transport(t), new_work_dir(spark, "harvest-resume"),
-                            t.run_progress, retry_failed)
+    return H.harvest_resume(t.link_files, t.link_lines, _transport(t, transport), out_dir or new_work_dir(spark, "harvest-resume"),
+                            t.run_progress, retry_failed, roots)
 
 
 def harvest_legacy_resume(spark, folder) -> DataFrame:
@@ -429,13 +433,22 @@ def rebuild_progress(spark, folder) -> DataFrame:
     work, details, failures = _fetched_outcomes(spark, folder, "rebuild-progress")
     outcomes = (details.select(*H.KEY, F.lit("ok").alias("outcome"))
                 .unionByName(failures.select(*H.KEY, F.lit("failed").alias("outcome"))))
-    return merge_keyed(outcomes, f"{work}/progress", H.KEY, f"{work}/staging")
+    return merge_keyed(outcomes, f"{work}/progress", H.KEY)
 
 
-def export_detail_csv(spark, folder) -> DataFrame:
+def _exported(spark, folder, out_dir: str | None) -> H.HarvestRun:
     t = _tables(spark, folder)
-    run = H.harvest(t.link_files, t.link_lines, _transport(t), new_work_dir(spark, "export"))
-    return run.exports(LF.route_by_source(t.link_files, t.link_lines))
+    return H.harvest(t.link_files, t.link_lines, _transport(t), out_dir or new_work_dir(spark, "export"))
+
+
+def export_detail_csv(spark, folder, out_dir: str | None = None) -> DataFrame:
+    """One CSV file per source with detail rows: its export name and exact bytes."""
+    return _exported(spark, folder, out_dir).exports()
+
+
+def export_manifest(spark, folder, out_dir: str | None = None) -> DataFrame:
+    """Each delivered CSV file's source, name, rows, size and hash, to check a delivery by."""
+    return _exported(spark, folder, out_dir).manifest().drop("run")
 
 
 def _detail_rows(t: LinkTables) -> DataFrame:

@@ -32,8 +32,8 @@ from trawler.functions.poi import DETAIL_FIELDS, flat_poi_columns
 from trawler.operators.extract import poi_records
 from trawler.operators.fetch import Fetched, fetch_with_retry
 from trawler.session import spread_for_cpu, store
-from trawler.sinks.csv_export import read_detail_csv, write_detail_csv
-from trawler.sinks.keyed import append_table, merge_keyed, read_keyed
+from trawler.sinks.csv_export import read_detail_csv, read_manifest, write_detail_csv
+from trawler.sinks.keyed import append_table, merge_keyed, read_appended, read_keyed
 from trawler.sources.link_files import file_info, list_link_files, route_by_source
 from trawler.sources.link_rows import drop_blank_links, number_link_rows
 from trawler.sources.progress import skip_done_rows
@@ -80,26 +80,58 @@ class HarvestRun:
         return f"{self.out_dir}/runs/run_id={self.run_id}"
 
     def details(self) -> DataFrame:
-        t = read_keyed(self.spark, self.details_path, _detail_schema() + ", bucket int")
-        return (t.select(*DETAIL_COLUMNS) if t is not None
-                else self.spark.createDataFrame([], _detail_schema()))
+        t = read_keyed(self.spark, self.details_path)
+        return self.spark.createDataFrame([], _detail_schema()) if t is None else t.select(*DETAIL_COLUMNS)
 
     def failures(self) -> DataFrame:
-        t = read_keyed(self.spark, self.failures_path, _failure_schema() + ", bucket int")
-        return t.select(*FAILURE_COLUMNS) if t is not None else self.spark.createDataFrame([], _failure_schema())
+        """Every row that was attempted and has no detail row; one that succeeded later is none."""
+        t = read_keyed(self.spark, self.failures_path)
+        if t is None:
+            return self.spark.createDataFrame([], _failure_schema())
+        return t.select(*FAILURE_COLUMNS).join(self.details().select(*KEY), KEY, "left_anti")
 
     def progress(self) -> DataFrame | None:
-        t = read_keyed(self.spark, self.progress_path,
-                       "source_file string, row_no bigint, outcome string, recorded_at timestamp, run_id string")
+        t = read_appended(self.spark, self.progress_path,
+                          "source_file string, row_no bigint, outcome string, recorded_at timestamp, run_id string")
         return t.select(*PROGRESS_COLUMNS) if t is not None else None
 
     def rejected(self) -> DataFrame:
-        t = read_keyed(self.spark, self.rejected_path, "file_path string, reason string, run_id string")
-        return (t.select("file_path", "reason", "run_id").dropDuplicates(["file_path", "run_id"]) if t is not None
-                else self.spark.createDataFrame([], "file_path string, reason string, run_id string"))
-
-    def exports(self, routes: DataFrame) -> DataFrame:
-        return read_detail_csv(self.spark, self.export_path, routes)
+        schema = "file_path string, reason string, run_id string"
+        t = read_appended(self.spark, self.rejected_path, schema)
+        return self.spark.createDataFrame([], schema) if t is None else t.dropDuplicates(["file_path", "run_id"])
+
+    def exports(self) -> DataFrame:
+        """The delivered CSV files: ``source_file, export_name, content``."""
+        return read_detail_csv(self.spark, self.export_path)
+
+    def manifest(self) -> DataFrame:
+        """What is delivered: ``source_file, export_name, run, n_rows, n_bytes, sha256``."""
+        return read_manifest(self.spark, self.export_path)
+
+    def publish(self, details: DataFrame, failures: DataFrame, routes: DataFrame | None) -> None:
+        """Make the outcomes of this run part of the tables; progress comes last, as it marks rows as done.
+
+        ``details`` and ``failures`` are stored tables. With ``routes``, the CSV
+        files of sources that gained rows, or got another export name, are
+        delivered anew.
+        """
+        merge_keyed(details, self.details_path, KEY)
+        merge_keyed(failures, self.failures_path, KEY)
+        if routes is not None:
+            self.export(details.select("source_file"), routes)
+        now = dt.datetime.now(dt.timezone.utc)
+        outcomes = (details.select(*KEY, F.lit("ok").alias("outcome"))
+                    .unionByName(failures.select(*KEY, F.lit("failed").alias("outcome")))
+                    .withColumn("run_id", F.lit(self.run_id))
+                    .withColumn("recorded_at", F.lit(now).cast("timestamp")))
+        append_table(outcomes, self.progress_path, partition_by=["run_id"])
+        self.run_progress = self.progress().filter(F.col("run_id") == self.run_id)
+
+    def export(self, sources: DataFrame, routes: DataFrame) -> None:
+        """Deliver the CSV files of ``sources`` and of all whose export name has changed."""
+        moved = (self.manifest().select("source_file", F.col("export_name").alias("old_name")).join(routes, "source_file")
+                 .filter("old_name != export_name").select("source_file"))
+        write_detail_csv(self.details().join(sources.union(moved).distinct(), "source_file", "left_semi"), routes, self.export_path)
 
 
 def _detail_schema() -> str:
@@ -194,24 +226,10 @@ def harvest(link_files: DataFrame, link_lines: DataFrame, transport, out_dir: st
 
     run.run_details = store(details, f"{run.run_dir}/details")
     run.run_failures = store(failures, f"{run.run_dir}/failures")
-    merge_keyed(run.run_details, run.details_path, KEY, run.run_dir)
-    merge_keyed(run.run_failures, run.failures_path, KEY, run.run_dir)
-
-    if export:
-        # Names are decided over every file under the roots, so a single-file
-        # run exports under the same name as a full run would.
-        routes = route_by_source(*(known or (link_files, link_lines)), roots)
-        touched = run.run_details.select("source_file").distinct()
-        all_rows = run.details().join(touched, "source_file", "left_semi")
-        write_detail_csv(all_rows, routes, run.export_path)
-
-    now = dt.datetime.now(dt.timezone.utc)
-    outcomes = (run.run_details.select(*KEY, F.lit("ok").alias("outcome"))
-                .unionByName(run.run_failures.select(*KEY, F.lit("failed").alias("outcome")))
-                .withColumn("run_id", F.lit(run.run_id))
-                .withColumn("recorded_at", F.lit(now).cast("timestamp")))
-    append_table(outcomes, run.progress_path, partition_by=["run_id"])
-    run.run_progress = run.progress().filter(F.col("run_id") == run.run_id)
+    # Names are decided over every file under the roots, so a single-file
+    # run exports under the same name as a full run would.
+    run.publish(run.run_details, run.run_failures,
+                route_by_source(*(known or (link_files, link_lines)), roots) if export else None)
     return run
 
 
@@ -229,9 +247,10 @@ def harvest_one_file(link_files: DataFrame, link_lines: DataFrame, transport, ou
 
 
 def harvest_resume(link_files: DataFrame, link_lines: DataFrame, transport, out_dir: str,
-                   earlier_progress: DataFrame, retry_failed: bool = False) -> DataFrame:
+                   earlier_progress: DataFrame, retry_failed: bool = False,
+                   roots: Sequence[str] | None = None) -> DataFrame:
     """Harvest only the rows without a recorded outcome; returns this run's rows."""
-    run = harvest(link_files, link_lines, transport, out_dir, earlier_progress=earlier_progress,
+    run = harvest(link_files, link_lines, transport, out_dir, roots=roots, earlier_progress=earlier_progress,
                   retry_failed=retry_failed)
     return run.run_details
 

@@ -37,8 +37,7 @@ def link_arrivals_hourly(lines: DataFrame, out_dir: str, checkpoint: str,
               .agg(F.count(F.lit(1)).alias("n_lines")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(batch, f"{out_dir}/by_file", ["window_start", "file_path"], f"{out_dir}/staging",
-                    buckets=16)
+        merge_keyed(batch, f"{out_dir}/by_file", ["window_start", "file_path"], buckets=16)
 
     return _run(counts.writeStream.outputMode("update").foreachBatch(sink)
                 .option("checkpointLocation", checkpoint), available_now)
@@ -64,7 +63,7 @@ def fetch_outcome_stream(responses: DataFrame, out_dir: str, checkpoint: str,
               .agg(F.count(F.lit(1)).alias("n_answers")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(batch, f"{out_dir}/counts", ["host", "status_class"], f"{out_dir}/staging", buckets=8)
+        merge_keyed(batch, f"{out_dir}/counts", ["host", "status_class"], buckets=8)
 
     return _run(counts.writeStream.outputMode("update").foreachBatch(sink)
                 .option("checkpointLocation", checkpoint), available_now)
