@@ -33,6 +33,7 @@ CASES = {
     "header_layouts": reports.HEADER_LAYOUTS_SQL,
     "shared_legacy_logs": reports.SHARED_LEGACY_LOGS_SQL,
     "response_duplicates": reports.RESPONSE_DUPLICATES_SQL,
+    "slow_hosts": reports.SLOW_HOSTS_SQL,
     "late_responses": reports.LATE_RESPONSES_SQL,
 }
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,3 +34,19 @@ def invalid_sequence_count(body: Column | str) -> Column:
     already present in the bytes do not count)."""
     raw = col_of(body).cast("string")
     return _count_replacement(decode_body(body)) - _count_replacement(raw)
+
+
+def _as_gbk(body: bytes) -> str | None:
+    try:
+        return body.decode("gbk")
+    except UnicodeDecodeError:
+        return None
+
+
+def _gbk_series(bodies: pd.Series) -> pd.Series:
+    return bodies.map(_as_gbk, na_action="ignore").astype(object)
+
+
+def decode_gbk(body: Column | str) -> Column:
+    """Bytes to text as GBK; null unless every byte belongs to a character of GBK."""
+    return F.pandas_udf(_gbk_series, "string")(col_of(body))

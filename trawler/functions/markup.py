@@ -24,6 +24,7 @@ An end tag with no matching open element is ignored; ``</body>`` and
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -103,6 +104,7 @@ class _Repairer(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.out: list[str] = [""]  # slot 0 holds the root start tag
         self.stack: list[str] = []
+        self.n_open: Counter[str] = Counter()  # spares the search for elements that aren't open
         self.root_attrs: dict[str, str] = {}
 
     # -- helpers ---------------------------------------------------------
@@ -122,9 +124,13 @@ class _Repairer(HTMLParser):
 
     def _close_to(self, index: int) -> None:
         while len(self.stack) > index:
-            self.out.append(f"</{self.stack.pop()}>")
+            name = self.stack.pop()
+            self.n_open[name] -= 1
+            self.out.append(f"</{name}>")
 
     def _find_open(self, names, scope=_SCOPE) -> int:
+        if not any(self.n_open[name] for name in names):
+            return -1
         for i in range(len(self.stack) - 1, -1, -1):
             tag = self.stack[i]
             if tag in names:
@@ -163,12 +169,15 @@ class _Repairer(HTMLParser):
             return
         self.out.append(self._open_tag(name, kept))
         self.stack.append(name)
+        self.n_open[name] += 1
 
     def handle_endtag(self, tag):
         tag = tag.lower()
         if tag in ("html", "body") or tag in VOID:
             return
         name = _tag_name(tag)
+        if not self.n_open[name]:
+            return
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i] == name:
                 self._close_to(i)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from trawler.operators.retry import map_with_retry as _map_with_retry
 from trawler.operators.similarity import similar_pairs
 from trawler.operators.sketches import approx_distinct_by, approx_quantiles_by, heavy_hitters
 from trawler.plans import harvest as H
+from trawler.plans import live as L
 from trawler.plans import pois as P
 from trawler.plans import reports as R
 from trawler.plans.rounds import retry_rounds_until_settled as _rounds
@@ -216,6 +218,10 @@ def response_duplicates(spark, folder) -> DataFrame:
     return R.response_duplicates(_tables(spark, folder).responses)
 
 
+def slow_hosts(spark, folder) -> DataFrame:
+    return R.slow_hosts(_tables(spark, folder).responses)
+
+
 def late_responses(spark, folder) -> DataFrame:
     return R.late_responses(_tables(spark, folder).responses)
 
@@ -367,6 +373,26 @@ def harvest_links(spark, folder, roots=None, out_dir: str | None = None, transpo
     return H.harvest_links(t.link_files, t.link_lines, _transport(t, transport), out_dir or new_work_dir(spark, "harvest"), roots)
 
 
+def harvest_live(spark, folder, roots=None, out_dir: str | None = None, transport=None, max_rounds: int = 3,
+                 batch_urls: int = 5000) -> DataFrame:
+    """Every link row's outcome after live requests, stored batch by batch; a stopped job goes on in ``out_dir``.
+
+    The cap on requests in flight and the delay between attempts are the transport's.
+    """
+    t, out_dir = _tables(spark, folder), out_dir or new_work_dir(spark, "harvest-live")
+    go_on = partial(L.harvest_live, t.link_files, t.link_lines, _transport(t, transport), out_dir, roots, max_rounds, batch_urls)
+    # One batch first: it shows in the table of answers whether the sites answer at all.
+    run = go_on(max_batches=1) or go_on()
+    return run.live_outcomes
+
+
+def repair_gbk_details(spark, folder, out_dir: str | None = None) -> DataFrame:
+    """The detail rows that are corrected because their pages are GBK, not UTF-8."""
+    t = _tables(spark, folder)
+    run = H.harvest(t.link_files, t.link_lines, _transport(t), out_dir or new_work_dir(spark, "repair-gbk"), export=False)
+    return H.repair_gbk_details(run, LF.route_by_source(t.link_files, t.link_lines))
+
+
 def first_accepted_file(spark, folder) -> str | None:
     """The accepted link file with the least path (a default for single-file runs)."""
     t = _tables(spark, folder)

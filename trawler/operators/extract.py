@@ -38,7 +38,12 @@ def poi_records(pages: DataFrame, keys: list[str], body_col: str = "body",
     return parsed.select(*keys, *size,
                          F.when(F.col("parse_error").isNull(),
                                 poi_record(F.col("xml"), keep_placeholder)).alias("poi"),
-                         F.col("parse_error").alias("error"))
+                         F.coalesce("parse_error", F.when(F.col("xml").isNull(), F.lit("no markup"))).alias("error"))
+
+
+def poi_records_of_text(pages: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame:
+    """``keys + poi``: the nested POI record of pages that are decoded already, null for a null text."""
+    return pages.select(*keys, repair_html(F.col(text_col)).alias("xml")).select(*keys, poi_record(F.col("xml")).alias("poi"))
 
 
 def successful_answers(responses: DataFrame) -> DataFrame:

@@ -28,8 +28,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trawler.functions.body import decode_gbk, is_valid_utf8
 from trawler.functions.poi import DETAIL_FIELDS, flat_poi_columns
-from trawler.operators.extract import poi_records
+from trawler.operators.extract import poi_records, poi_records_of_text
 from trawler.operators.fetch import Fetched, fetch_with_retry
 from trawler.session import spread_for_cpu, store
 from trawler.sinks.csv_export import read_detail_csv, read_manifest, write_detail_csv
@@ -54,6 +55,8 @@ class HarvestRun:
     run_details: DataFrame | None = None
     run_failures: DataFrame | None = None
     run_progress: DataFrame | None = None
+    fetched: Fetched | None = None
+    live_outcomes: DataFrame | None = None
 
     @property
     def details_path(self) -> str:
@@ -175,6 +178,16 @@ def split_outcomes(joined: DataFrame) -> tuple[DataFrame, DataFrame]:
     return details, failures
 
 
+def record_rejected(run: HarvestRun, link_files: DataFrame, link_lines: DataFrame, roots: Sequence[str] | None) -> DataFrame:
+    """Note the files that can't be read as link lists; returns all files under ``roots``."""
+    files = list_link_files(link_files, roots)
+    # Each run has its own id, so its rejected files never collide with earlier ones: append.
+    rejected = (file_info(files, link_lines).filter(F.col("reason").isNotNull())
+                .select("file_path", "reason", F.lit(run.run_id).alias("run_id")))
+    append_table(rejected, run.rejected_path)
+    return files
+
+
 def harvest(link_files: DataFrame, link_lines: DataFrame, transport, out_dir: str,
             roots: Sequence[str] | None = None, file_path: str | None = None,
             earlier_progress: DataFrame | None = None, retry_failed: bool = False,
@@ -193,17 +206,12 @@ def harvest(link_files: DataFrame, link_lines: DataFrame, transport, out_dir: st
     The CSV files are written before progress is recorded, so a run that stops
     in between fetches and exports those rows again.
     """
-    spark = link_files.sparkSession
+    spark, all_files = link_files.sparkSession, link_files
     run = new_run(spark, out_dir, run_id)
 
-    files = list_link_files(link_files, roots)
     if file_path is not None:
-        files = files.filter(F.col("file_path") == file_path)
-    # Each run has its own id, so its rejected files never collide with earlier ones: append.
-    rejected = (file_info(files, link_lines).filter(F.col("reason").isNotNull())
-                .select("file_path", "reason", F.lit(run.run_id).alias("run_id")))
-    append_table(rejected, run.rejected_path)
-
+        link_files = link_files.filter(F.col("file_path") == file_path)
+    files = record_rejected(run, link_files, link_lines, roots)
     scoped = link_files.join(files.select("file_path"), "file_path", "left_semi")
     lines = link_lines.join(files.select("file_path"), "file_path", "left_semi")
     rows = number_link_rows(scoped, lines)
@@ -221,6 +229,7 @@ def harvest(link_files: DataFrame, link_lines: DataFrame, transport, out_dir: st
 
     todo = drop_blank_links(rows)
     fetched = fetch_with_retry(todo, transport, store_dir=f"{run.run_dir}/fetch")
+    run.fetched = fetched
     joined = extract_fetched(fetched, store_dir=f"{run.run_dir}/extract")
     details, failures = split_outcomes(joined)
 
@@ -229,7 +238,7 @@ def harvest(link_files: DataFrame, link_lines: DataFrame, transport, out_dir: st
     # Names are decided over every file under the roots, so a single-file
     # run exports under the same name as a full run would.
     run.publish(run.run_details, run.run_failures,
-                route_by_source(*(known or (link_files, link_lines)), roots) if export else None)
+                route_by_source(*(known or (all_files, link_lines)), roots) if export else None)
     return run
 
 
@@ -255,6 +264,21 @@ def harvest_resume(link_files: DataFrame, link_lines: DataFrame, transport, out_
     return run.run_details
 
 
+def repair_gbk_details(run: HarvestRun, routes: DataFrame) -> DataFrame:
+    """Correct the run's detail rows whose pages are GBK, not UTF-8; returns the corrected rows.
+
+    Only bodies that are not valid UTF-8 and are valid GBK throughout count;
+    the charset that a page declares is often wrong. The corrected rows replace
+    the garbled ones, and their sources' CSV files are delivered anew.
+    """
+    pages = run.fetched.pages.filter(F.col("ok") & ~is_valid_utf8(F.col("body"))).select("url", decode_gbk(F.col("body")).alias("text"))
+    records = poi_records_of_text(pages, ["url"]).filter("poi is not null").select("url", *flat_poi_columns("poi"))
+    corrected = store(run.fetched.rows.filter("ok").join(records, "url").select(*DETAIL_COLUMNS), f"{run.run_dir}/gbk-details")
+    merge_keyed(corrected, run.details_path, KEY)
+    run.export(corrected.select("source_file"), routes)
+    return corrected
+
+
 def retry_failed_rows(link_files: DataFrame, link_lines: DataFrame, transport, out_dir: str,
                       earlier_progress: DataFrame) -> DataFrame:
     """Fetch again the rows whose earlier outcomes were all failures.

@@ -7,7 +7,7 @@ per-URL counts meet the per-URL outcomes, so no join ever sees a hot key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -246,7 +246,32 @@ def late_responses(responses: DataFrame) -> DataFrame:
                     .alias("lag_seconds")))
 
 
+def utc_date(time: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int"))
+
+
+def slow_hosts(responses: DataFrame) -> DataFrame:
+    """Per host and UTC day, the share of attempts that ended in a transport error or a 5xx.
+
+    A repeated answer is one attempt. Other answers, such as a 404, are no failures here.
+    """
+    attempts = responses.select("url", "attempt", "status", "fetched_at").dropDuplicates(["url", "attempt"])
+    n = lambda condition: F.count_if(F.coalesce(condition, F.lit(False)))
+    return (attempts.groupBy(url_host(F.col("url")).alias("host"), utc_date("fetched_at").alias("day"))
+            .agg(F.count("*").alias("n_attempts"), n(F.col("status").isNull()).alias("n_transport_errors"),
+                 n(F.col("status").between(500, 599)).alias("n_5xx"))
+            .withColumn("failure_share", (F.col("n_transport_errors") + F.col("n_5xx")) / F.col("n_attempts")))
+
+
 # SQL stating each result (DuckDB, tables as views named after them) for the reports above.
+SLOW_HOSTS_SQL = """WITH attempts_ AS (SELECT DISTINCT ON (url, attempt) url, attempt, status, fetched_at FROM responses)
+SELECT lower(regexp_extract(url, '://([^/?#]*)', 1)) AS host, CAST(timezone('UTC', fetched_at) AS DATE) AS day,
+  count(*) AS n_attempts, count(*) FILTER (WHERE status IS NULL) AS n_transport_errors,
+  count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS n_5xx,
+  count(*) FILTER (WHERE status IS NULL OR status BETWEEN 500 AND 599) / count(*) AS failure_share
+FROM attempts_ GROUP BY ALL"""
+
 DUPLICATE_LINKS_SQL = f"""WITH {LINK_ROWS_CTE}
 SELECT url, count(*) AS n_rows, count(DISTINCT source_file) AS n_files FROM nonblank_
 GROUP BY url HAVING count(*) >= 2"""
