@@ -163,3 +163,32 @@ def test_repair_keeps_text_positions():
 def test_check_xpath(spark, path, valid):
     from trawler.functions.xpath import check_xpath
     assert (check_xpath(spark, path) is None) == valid
+
+
+def test_xpath_rules_give_the_text_of_elements(spark):
+    from trawler.functions.xpath import selects_elements
+    from trawler.operators.extract import Rule, with_markup, xpath_extract
+    # Made-up pages: one with more matches than one evaluation gives, one without any, one that is empty.
+    items = [f"<li>{i} <b>x</b>y" for i in range(70)]
+    pages = spark.createDataFrame([("a", f"<h1>One <i>and</i> two</h1><a href=u>z</a><ul>{''.join(items)}</ul>".encode()), ("b", b"<p>"), ("c", b"")],
+                                  "url string, body binary")
+    rules = [Rule("r", path, path) for path in ("//h1", "//li", "//h1/text()", "//a/@href", "//h1 | //a")]
+    found = {(r.url, r.field): r.matches for r in xpath_extract(with_markup(pages), rules, ["url"]).collect()}
+    assert found["a", "//h1"] == ["One and two"]
+    assert found["a", "//li"] == [f"{i} xy" for i in range(70)]
+    assert found["a", "//h1/text()"] == ["One ", " two"]
+    assert found["a", "//a/@href"] == ["u"]
+    assert found["a", "//h1 | //a"] == ["One and two", "z"]
+    assert all(found["b", rule.field] == [] and found["c", rule.field] is None for rule in rules)
+    assert not any(selects_elements(path) for path in ("//a/text()[2]", "//meta[@name='x']/@content", "(//h1/text())[1]"))
+    assert all(selects_elements(path) for path in ("//h1", "//a[@href]", "//li[text()]"))
+
+
+def test_deep_and_mismatched_markup_is_repaired_fast():
+    import time
+
+    from trawler.functions.markup import repair_markup
+    began = time.process_time()
+    for markup in ("<div>" * 12_000, "<b>" * 10_000 + "</i>" * 7_500, "<p>" * 20_000, "<li>" * 15_000):
+        repair_markup(markup)
+    assert time.process_time() - began < 4

@@ -11,8 +11,8 @@ from pyspark.sql.window import Window
 from trawler.functions.body import decode_body, invalid_sequence_count, is_valid_utf8
 from trawler.functions.markup import repair_html
 from trawler.functions.poi import flat_poi_columns, poi_record
-from trawler.functions.xpath import check_xpath, xpath_first_text, xpath_matches
-from trawler.session import spread_for_cpu
+from trawler.functions.xpath import check_xpath, selects_elements, xpath_first_text, xpath_matches
+from trawler.session import new_work_dir, spread_for_cpu, store
 
 
 def with_markup(pages: DataFrame, body_col: str = "body") -> DataFrame:
@@ -130,14 +130,20 @@ def xpath_extract(pages: DataFrame, rules: list[Rule], keys: list[str]) -> DataF
     ``pages`` must carry ``xml`` and ``parse_error`` (see :func:`with_markup`).
     Matches are string values in document order, unstripped; a page that
     cannot be parsed gives null matches. All rules are evaluated in one
-    projection, then unpivoted, so each page is read once.
+    projection, then unpivoted, so each page is read once. Pages are stored and
+    read twice if a rule can select elements, whose number must be known first.
     """
     if not rules:
         schema = ", ".join([f"{k} string" for k in keys] + ["field string", "xpath string",
                                                             "matches array<string>"])
         return pages.sparkSession.createDataFrame([], schema)
+    most = {}
+    if wide := [r.xpath for r in rules if selects_elements(r.xpath)]:
+        pages = store(pages.select(*keys, "xml", "parse_error"), new_work_dir(pages.sparkSession, "xpath-pages"))
+        counts = pages.agg(*(F.max(F.size(xpath_matches("xml", path))) for path in wide)).first()
+        most = dict(zip(wide, (n or 0 for n in counts), strict=True))
     entries = [F.struct(F.lit(r.field).alias("field"), F.lit(r.xpath).alias("xpath"),
-                        F.when(F.col("parse_error").isNull(), xpath_matches("xml", r.xpath)).alias("matches"))
+                        F.when(F.col("parse_error").isNull(), xpath_matches("xml", r.xpath, most.get(r.xpath, 0))).alias("matches"))
                for r in rules]
     return (pages.select(*keys, F.explode(F.array(*entries)).alias("e"))
             .select(*keys, "e.field", "e.xpath", "e.matches"))

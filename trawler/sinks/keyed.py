@@ -97,9 +97,12 @@ def _switch(spark: SparkSession, path: str, version: T.Row | None, schema: T.Str
     """Make new files current. The list is one file, which appears at once or not at all."""
     number, old = (version.version + 1, version.folders) if version is not None else (1, {})
     columns = T.StructType([T.StructField(f.name, f.dataType) for f in schema]).json()
-    row = spark.createDataFrame([(number, columns, {**old, **new})], VERSION)
-    row.coalesce(1).write.mode("append").json(f"{path}/versions")
-    return _read_buckets(spark, row.first(), path)
+    folders = old | new
+    spark.range(0, 1, 1, 1).select(
+        F.lit(number).cast("long").alias("version"), F.lit(columns).alias("columns"),
+        F.from_json(F.lit(json.dumps(folders)), "map<string,string>").alias("folders"),
+    ).write.mode("append").json(f"{path}/versions")
+    return _read_buckets(spark, T.Row(version=number, columns=columns, folders=folders), path)
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
