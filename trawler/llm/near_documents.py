@@ -213,10 +213,18 @@ def _overlaps(sets: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
     return store(joined.mapInArrow(compare, "a long, b long, distance double, linked boolean").distinct(), f"{folder}/overlaps")
 
 
-def _sides(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The entries of each list twice, with columns ``..._a`` and ``..._b``, to be joined on ``shingle``."""
-    return tuple(entries.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in entries.columns if c != "shingle"))
-                 for side in "ab")
+def _merged_lists(entries: DataFrame, by: str) -> DataFrame:
+    """Lists with the same members as one, with the number of ``lists`` merged.
+
+    A passage that several sets share gives a list for each of its shingles, all
+    alike. Two hashes of all its members tell a list from others.
+    """
+    members = Window.partitionBy("shingle")
+    first, second = (F.bit_xor(F.xxhash64(by, F.lit(n))).over(members) for n in (1, 2))
+    return (entries.withColumn("first", first).withColumn("second", second)
+            .groupBy("first", "second", by, "component").agg(
+                F.count("*").alias("lists"), F.max("before").alias("before"), F.max("rest").alias("rest"),
+                F.min("smallest").alias("smallest"), F.max("largest").alias("largest")))
 
 
 def _candidates(entries: DataFrame, by: str) -> DataFrame:
@@ -228,14 +236,15 @@ def _candidates(entries: DataFrame, by: str) -> DataFrame:
     A pair's shared lists and all that the larger set has outside its first part
     must be enough for a link.
     """
-    unlisted = 3 / 4 - 1 / MORE
-    left, right = _sides(entries)
+    unlisted, on = 3 / 4 - 1 / MORE, ["first", "second"]
+    merged = _merged_lists(entries, by)
+    left, right = (merged.select(*on, *(F.col(c).alias(f"{c}_{side}") for c in merged.columns if c not in on)) for side in "ab")
     most = F.least("before_a", "before_b") + F.least("rest_a", "rest_b")
-    return (left.join(right, "shingle")
+    return (left.join(right, on)
             .filter((F.col("component_a") < F.col("component_b")) & (4 * F.col("largest_a") >= 3 * F.col("smallest_b"))
                     & (4 * F.col("largest_b") >= 3 * F.col("smallest_a"))
                     & (7 * most >= 3 * (F.col("smallest_a") + F.col("smallest_b"))))
-            .groupBy(f"{by}_a", f"{by}_b").agg(F.count("*").alias("shared"), F.min("smallest_a").alias("smallest_a"),
+            .groupBy(f"{by}_a", f"{by}_b").agg(F.sum("lists_a").alias("shared"), F.min("smallest_a").alias("smallest_a"),
                  F.min("smallest_b").alias("smallest_b"), F.max(F.greatest("largest_a", "largest_b")).alias("largest"))
             .filter(7 * (F.col("shared") + 1 + unlisted * F.col("largest")) >= 3 * (F.col("smallest_a") + F.col("smallest_b")))
             .select(f"{by}_a", f"{by}_b"))
