@@ -17,18 +17,18 @@ from trawler.session import new_work_dir, read_table, store
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are more likely clean than toxic; ``labels`` in ``folder`` trains the lexicon."""
-    scored = toxicity.score(docs.withColumn("_text", F.col("text")), queries.toxicity_lexicon(spark, folder))
-    return scored.filter("toxicity < 0.5").withColumnRenamed("_text", "text").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")  # the rows' own columns can't clash with the score's
+    return toxicity.score(rows, queries.toxicity_lexicon(spark, folder)).filter("toxicity < 0.5").select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies. Rows are told apart by id and text; repeated rows count once."""
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    groups = near_documents.group_near_documents(rows.select(F.col("_row").alias("doc_id"), "text"))
-    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_row")).distinct()
-    same = Window.partitionBy("_row").orderBy("_row")
-    return (rows.join(store(kept, new_work_dir(spark, "kept-documents")), "_row")
-            .withColumn("_copy", F.row_number().over(same)).filter("_copy = 1").select(*docs.columns))
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
+    groups = near_documents.group_near_documents(rows.select(F.col("key").alias("doc_id"), "row.text"))
+    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    same = Window.partitionBy("key").orderBy("key")
+    return (rows.join(store(kept, new_work_dir(spark, "kept-documents")), "key")
+            .withColumn("copy", F.row_number().over(same)).filter("copy = 1").select("row.*"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
