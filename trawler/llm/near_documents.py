@@ -16,7 +16,8 @@ pairs that the bounds leave open are compared. No link is lost.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -227,6 +228,63 @@ def _merged_lists(entries: DataFrame, by: str) -> DataFrame:
                 F.min("smallest").alias("smallest"), F.max("largest").alias("largest")))
 
 
+def _pairs_on_lists(columns: dict[str, np.ndarray]) -> Iterator[np.ndarray]:
+    """Positions ``i, j`` of entries on the same list that may hold a link.
+
+    Entries come by list and size. All are compared with the next one, then with
+    the one after that, and so on. An entry drops out at its first partner that is
+    too large, so the rest of the list, which is larger still, is skipped.
+    """
+    on, smallest, largest = columns["list"], columns["smallest"], columns["largest"]
+    at, step = np.arange(len(on)), 1
+    while True:
+        at = at[at + step < len(on)]
+        at = at[(on[at] == on[at + step]) & (4 * largest[at] >= 3 * smallest[at + step])]
+        if not len(at):
+            return
+        i, j = at, at + step
+        most = np.minimum(columns["before"][i], columns["before"][j]) + np.minimum(columns["rest"][i], columns["rest"][j])
+        near = (columns["component"][i] != columns["component"][j]) & (7 * most >= 3 * (smallest[i] + smallest[j]))
+        yield np.stack([i[near], j[near]])
+        step += 1
+
+
+def _added_up(found: list[np.ndarray]) -> np.ndarray:
+    """Rows ``a, b, lists, smallest_a, smallest_b, largest`` with one column for each pair."""
+    rows = np.concatenate(found, axis=1)
+    rows = rows[:, np.lexsort(rows[1::-1])]
+    first = np.flatnonzero(np.append(True, (np.diff(rows[:2]) != 0).any(0))[:rows.shape[1]])
+    if not len(first):
+        return rows
+    return np.stack([rows[0, first], rows[1, first], np.add.reduceat(rows[2], first), np.minimum.reduceat(rows[3], first),
+                     np.minimum.reduceat(rows[4], first), np.maximum.reduceat(rows[5], first)])
+
+
+def _walk_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each pair that lists bring together, once, with all that their common lists say of it."""
+    found, held, waiting = [np.empty((6, 0), np.int64)], 0, None
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            new = {name: batch.column(name).to_numpy() for name in batch.schema.names}
+            waiting = new if waiting is None else {name: np.concatenate([waiting[name], new[name]]) for name in new}
+        if waiting is None:
+            continue
+        new_list = np.append(True, (np.diff(waiting["first"]) != 0) | (np.diff(waiting["second"]) != 0))[:len(waiting["first"])]
+        upto = len(new_list) if batch is None else int(np.flatnonzero(new_list)[-1]) if new_list.any() else 0  # the last list may go on
+        whole = {name: column[:upto] for name, column in waiting.items()} | {"list": np.cumsum(new_list)[:upto]}
+        waiting = {name: column[upto:] for name, column in waiting.items()}
+        for i, j in _pairs_on_lists(whole):
+            i, j = np.where(whole["component"][i] < whole["component"][j], (i, j), (j, i))
+            found.append(np.stack([whole["member"][i], whole["member"][j], whole["lists"][i], whole["smallest"][i], whole["smallest"][j],
+                                   np.maximum(whole["largest"][i], whole["largest"][j])]))
+            held += len(i)
+            if held > 1_000_000:
+                found = [_added_up(found)]
+                held = 0
+    names = ["a", "b", "lists", "smallest_a", "smallest_b", "largest"]
+    yield pa.record_batch([pa.array(column) for column in _added_up(found)], names=names)
+
+
 def _candidates(entries: DataFrame, by: str) -> DataFrame:
     """Pairs ``by_a, by_b`` of different components that may hold a link, for entries of a set or a group of sets.
 
@@ -236,18 +294,15 @@ def _candidates(entries: DataFrame, by: str) -> DataFrame:
     A pair's shared lists and all that the larger set has outside its first part
     must be enough for a link.
     """
-    unlisted, on = 3 / 4 - 1 / MORE, ["first", "second"]
-    merged = _merged_lists(entries, by)
-    left, right = (merged.select(*on, *(F.col(c).alias(f"{c}_{side}") for c in merged.columns if c not in on)) for side in "ab")
-    most = F.least("before_a", "before_b") + F.least("rest_a", "rest_b")
-    return (left.join(right, on)
-            .filter((F.col("component_a") < F.col("component_b")) & (4 * F.col("largest_a") >= 3 * F.col("smallest_b"))
-                    & (4 * F.col("largest_b") >= 3 * F.col("smallest_a"))
-                    & (7 * most >= 3 * (F.col("smallest_a") + F.col("smallest_b"))))
-            .groupBy(f"{by}_a", f"{by}_b").agg(F.sum("lists_a").alias("shared"), F.min("smallest_a").alias("smallest_a"),
-                 F.min("smallest_b").alias("smallest_b"), F.max(F.greatest("largest_a", "largest_b")).alias("largest"))
+    unlisted = 3 / 4 - 1 / MORE
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lists = _merged_lists(entries, by).withColumnRenamed(by, "member").repartition(tasks, "first", "second")
+    pairs = lists.sortWithinPartitions("first", "second", "smallest").mapInArrow(
+        _walk_lists, "a long, b long, lists long, smallest_a long, smallest_b long, largest long")
+    return (pairs.groupBy("a", "b").agg(F.sum("lists").alias("shared"), F.min("smallest_a").alias("smallest_a"),
+                                        F.min("smallest_b").alias("smallest_b"), F.max("largest").alias("largest"))
             .filter(7 * (F.col("shared") + 1 + unlisted * F.col("largest")) >= 3 * (F.col("smallest_a") + F.col("smallest_b")))
-            .select(f"{by}_a", f"{by}_b"))
+            .select(F.col("a").alias(f"{by}_a"), F.col("b").alias(f"{by}_b")))
 
 
 def group_near_documents(documents: DataFrame) -> DataFrame:
