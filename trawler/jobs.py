@@ -36,10 +36,11 @@ from trawler.plans import pois as P
 from trawler.plans import reports as R
 from trawler.plans.rounds import retry_rounds_until_settled as _rounds
 from trawler.session import apply_recommended_conf, new_work_dir, store
-from trawler.sinks.keyed import append_table, merge_keyed
+from trawler.sinks.keyed import append_table, merge_keyed, read_keyed
 from trawler.sources import link_files as LF
 from trawler.sources import link_rows as LR
 from trawler.sources import progress as PR
+from trawler.sources.done_bitmaps import merge_done_bitmaps
 from trawler.tables import LinkTables
 
 log = logging.getLogger(__name__)
@@ -318,6 +319,11 @@ def latest_progress(spark, folder) -> DataFrame:
     return merge_keyed(latest, path, PR.KEY)
 
 
+def done_row_bitmaps(spark, folder, path: str | None = None) -> DataFrame:
+    """The recorded progress merged into the table of bitmaps at ``path``, from which a resume reads little."""
+    return merge_done_bitmaps(_tables(spark, folder).run_progress, path or new_work_dir(spark, "done-bitmaps"))
+
+
 def read_progress_offsets(spark, folder) -> DataFrame:
     return PR.read_progress_offsets(_tables(spark, folder).run_progress)
 
@@ -408,11 +414,15 @@ def harvest_one_file(spark, folder, file_path: str | None = None) -> DataFrame:
 
 
 def harvest_resume(spark, folder, retry_failed: bool = False, roots=None, out_dir: str | None = None,
-                   transport=None) -> DataFrame:
-    """Detail rows of link rows without an outcome so far, neither in ``run_progress`` nor in ``out_dir``."""
+                   transport=None, bitmaps_path: str | None = None) -> DataFrame:
+    """Detail rows of link rows without an outcome so far, neither in ``run_progress`` nor in ``out_dir``.
+
+    With ``bitmaps_path``, earlier outcomes are read from that table of bitmaps, not from ``run_progress``.
+    """
     t = _tables(spark, folder)
+    bitmaps = read_keyed(spark, bitmaps_path) if bitmaps_path else None
     return H.harvest_resume(t.link_files, t.link_lines, _transport(t, transport), out_dir or new_work_dir(spark, "harvest-resume"),
-                            t.run_progress, retry_failed, roots)
+                            t.run_progress if bitmaps is None else None, retry_failed, roots, bitmaps)
 
 
 def harvest_legacy_resume(spark, folder) -> DataFrame:

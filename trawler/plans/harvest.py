@@ -35,6 +35,7 @@ from trawler.operators.fetch import Fetched, fetch_with_retry
 from trawler.session import spread_for_cpu, store
 from trawler.sinks.csv_export import read_detail_csv, read_manifest, write_detail_csv
 from trawler.sinks.keyed import append_table, merge_keyed, read_appended, read_keyed
+from trawler.sources.done_bitmaps import skip_done_by_bitmaps
 from trawler.sources.link_files import file_info, list_link_files, route_by_source
 from trawler.sources.link_rows import drop_blank_links, number_link_rows
 from trawler.sources.progress import skip_done_rows
@@ -193,11 +194,12 @@ def harvest(link_files: DataFrame, link_lines: DataFrame, transport, out_dir: st
             earlier_progress: DataFrame | None = None, retry_failed: bool = False,
             offsets: DataFrame | None = None, run_id: str | None = None,
             export: bool = True, skip_recorded: bool = True,
-            known: tuple[DataFrame, DataFrame] | None = None) -> HarvestRun:
+            known: tuple[DataFrame, DataFrame] | None = None,
+            done_bitmaps: DataFrame | None = None) -> HarvestRun:
     """Run one harvest into ``out_dir`` and return its handle.
 
     ``earlier_progress`` adds outcomes recorded elsewhere (for example by
-    older runs); the job's own progress table is always honoured unless
+    older runs), ``done_bitmaps`` the same as bitmaps; the job's own progress table is always honoured unless
     ``skip_recorded`` is false. ``offsets`` (``source_file, offset``) skips
     each file's first rows, for resuming from old-format logs.
     ``file_path`` restricts the run to one file. ``known`` are all link files
@@ -218,6 +220,8 @@ def harvest(link_files: DataFrame, link_lines: DataFrame, transport, out_dir: st
     if offsets is not None:
         rows = (rows.join(offsets.select("source_file", "offset"), "source_file", "left")
                 .filter(F.col("row_no") > F.coalesce(F.col("offset"), F.lit(0))).drop("offset"))
+    if done_bitmaps is not None:
+        rows = skip_done_by_bitmaps(rows, done_bitmaps, retry_failed)
     progress_parts = [p for p in (earlier_progress.select(*KEY, "outcome") if earlier_progress is not None else None,
                                   run.progress().select(*KEY, "outcome")
                                   if skip_recorded and run.progress() is not None else None) if p is not None]
@@ -256,11 +260,11 @@ def harvest_one_file(link_files: DataFrame, link_lines: DataFrame, transport, ou
 
 
 def harvest_resume(link_files: DataFrame, link_lines: DataFrame, transport, out_dir: str,
-                   earlier_progress: DataFrame, retry_failed: bool = False,
-                   roots: Sequence[str] | None = None) -> DataFrame:
+                   earlier_progress: DataFrame | None, retry_failed: bool = False,
+                   roots: Sequence[str] | None = None, done_bitmaps: DataFrame | None = None) -> DataFrame:
     """Harvest only the rows without a recorded outcome; returns this run's rows."""
     run = harvest(link_files, link_lines, transport, out_dir, roots=roots, earlier_progress=earlier_progress,
-                  retry_failed=retry_failed)
+                  retry_failed=retry_failed, done_bitmaps=done_bitmaps)
     return run.run_details
 
 
