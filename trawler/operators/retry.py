@@ -30,7 +30,7 @@ def map_with_retry(df: DataFrame, fn: Callable, input_col: str, keys: list[str],
                             ((f.name, f.dataType.simpleString()) for f in df.schema.fields if f.name in keys)]
                            + [f"result {result_type}", "attempts int", "error string"])
     key_names = list(keys)
-    arrow_schema = _arrow_schema(df.sparkSession, out_schema)
+    schema = arrow_schema(df.sparkSession, out_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,12 +52,12 @@ def map_with_retry(df: DataFrame, fn: Callable, input_col: str, keys: list[str],
                 errors.append(error)
             data = {k: table[k] for k in key_names}
             data.update(result=results, attempts=attempts, error=errors)
-            yield pa.RecordBatch.from_pydict(data, schema=arrow_schema)
+            yield pa.RecordBatch.from_pydict(data, schema=schema)
 
     return df.select(*keys, input_col).mapInArrow(run, out_schema)
 
 
-def _arrow_schema(spark, ddl: str) -> pa.Schema:
+def arrow_schema(spark, ddl: str) -> pa.Schema:
     """Arrow schema of a DDL string, resolved on the driver."""
     from pyspark.sql.pandas.types import to_arrow_schema
     return to_arrow_schema(spark.createDataFrame([], ddl).schema)
