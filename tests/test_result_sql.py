@@ -6,7 +6,7 @@ import pytest
 
 from trawler import jobs
 from trawler.operators import fetch
-from trawler.plans import reports
+from trawler.plans import reports, request_log
 from trawler.sources import link_files, link_rows, progress
 from trawler.tables import TABLE_NAMES
 
@@ -34,6 +34,8 @@ CASES = {
     "shared_legacy_logs": reports.SHARED_LEGACY_LOGS_SQL,
     "response_duplicates": reports.RESPONSE_DUPLICATES_SQL,
     "slow_hosts": reports.SLOW_HOSTS_SQL,
+    "request_times": request_log.REQUEST_TIMES_SQL,
+    "host_overload": request_log.HOST_OVERLOAD_SQL,
     "late_responses": reports.LATE_RESPONSES_SQL,
 }
 

@@ -3,7 +3,7 @@ returns its result as a DataFrame.
 
 Every job takes ``(spark, folder)``, where ``folder`` holds the Parquet
 tables ``link_files``, ``link_lines``, ``responses``, ``run_progress``,
-``done_logs``, ``extract_rules`` and ``pages``. Jobs that store tables
+``done_logs``, ``extract_rules``, ``pages`` and ``request_log``. Jobs that store tables
 (fetch results, keyed detail tables, exports, models) write them under a
 fresh folder inside the session's ``spark.checkpoint.dir``.
 """
@@ -34,8 +34,11 @@ from trawler.plans import harvest as H
 from trawler.plans import live as L
 from trawler.plans import pois as P
 from trawler.plans import reports as R
+from trawler.plans import request_log as Q
 from trawler.plans.rounds import retry_rounds_until_settled as _rounds
 from trawler.session import apply_recommended_conf, new_work_dir, store
+from trawler.sinks.archive import archive_answers as _archive
+from trawler.sinks.archive import count_same
 from trawler.sinks.keyed import append_table, merge_keyed, read_keyed
 from trawler.sources import link_files as LF
 from trawler.sources import link_rows as LR
@@ -223,6 +226,19 @@ def slow_hosts(spark, folder) -> DataFrame:
     return R.slow_hosts(_tables(spark, folder).responses)
 
 
+def archive_answers(spark, folder, path: str | None = None) -> DataFrame:
+    """Every answer and the hash of its body, stored once in the archive at ``path``."""
+    return count_same(_archive(_tables(spark, folder).responses, path or new_work_dir(spark, "archive")))
+
+
+def request_times(spark, folder) -> DataFrame:
+    return Q.request_times(_tables(spark, folder).request_log)
+
+
+def host_overload(spark, folder, cap: int = Q.REQUEST_CAP) -> DataFrame:
+    return Q.host_overload(_tables(spark, folder).request_log, cap)
+
+
 def late_responses(spark, folder) -> DataFrame:
     return R.late_responses(_tables(spark, folder).responses)
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trawler.session import read_table
 
-TABLE_NAMES = ("link_files", "link_lines", "responses", "run_progress", "done_logs", "extract_rules", "pages")
+TABLE_NAMES = ("link_files", "link_lines", "responses", "run_progress", "done_logs", "extract_rules", "pages",
+               "request_log")
 
 
 @dataclass
