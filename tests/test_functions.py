@@ -1,4 +1,5 @@
 import csv
+import random
 import xml.dom.minidom
 
 import pytest
@@ -192,3 +193,40 @@ def test_deep_and_mismatched_markup_is_repaired_fast():
     for markup in ("<div>" * 12_000, "<b>" * 10_000 + "</i>" * 7_500, "<p>" * 20_000, "<li>" * 15_000):
         repair_markup(markup)
     assert time.process_time() - began < 4
+
+
+def _random_page(rng, depth=0) -> str:
+    """Made up for the test: elements that the fields' paths name, nested in any way."""
+    out = []
+    for _ in range(rng.randint(1, 9)):
+        kind = rng.choice(["div class='POILeftA'", "h1", "ul class='POI_ulA'", "ul", *["li"] * 4, "li class='telCls'", "a", "a", *["text"] * 6, "comment"])
+        if kind == "text" or depth > 4:
+            out.append(f" t{rng.randint(0, 999)}&amp; ")
+        elif kind == "comment":
+            out.append("<!-- c -->")
+        else:
+            out.append(f"<{kind}>{_random_page(rng, depth + 1)}</{kind.split()[0]}>")
+    return "".join(out)
+
+
+def test_poi_record_is_what_its_paths_select(spark):
+    from trawler.functions import poi
+    from trawler.functions.xpath import xpath_first_texts
+
+    rng = random.Random(5)
+    pages = [f"<html>{_random_page(rng)}</html>" for _ in range(300)] + ["<html/>", "", None]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "k int, xml string").repartition(4)
+    paths = [poi.NAME_PATH, poi.CITY_PATH, poi.DISTRICT_PATH, poi.STREET_PATH, poi.PHONE_PATH, poi.TYPE_PATH]
+    want = {r[0]: tuple(r[1:]) for r in df.select("k", *xpath_first_texts("xml", paths)).collect()}
+    records = df.select("k", poi.poi_record("xml", keep_placeholder=True).alias("poi"))
+    got = {r[0]: tuple(r[1:]) for r in records.select("k", *poi.flat_poi_columns("poi")).collect()}
+    assert got == want
+    assert all(sum(bool(w[f]) for w in want.values()) > 5 for f in range(6))
+    assert [r.k for r in records.filter("poi is null").collect()] == [302]
+
+
+def test_poi_record_builds_no_document_tree_per_page(spark):
+    from trawler.functions.poi import poi_record
+
+    df = spark.createDataFrame([("<html/>",)], "xml string").select(poi_record("xml"))
+    assert "xpath" not in df._jdf.queryExecution().toString().lower()
