@@ -249,3 +249,22 @@ def test_stretches_are_the_best_ones_of_what_is_left():
     for _ in range(300):
         gains = [random.randrange(-10**6, 10**6) for _ in range(random.randrange(25))]
         assert toxicity.stretches(np.array(gains, float)) == best(gains)
+
+
+def test_pairs_on_long_lists_are_handed_on_in_parts(monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+
+    from trawler.llm import near_documents
+
+    n, lists = 40, 30
+    column = lambda values: pa.array(np.asarray(values, np.int64))
+    same = column(np.full(n * lists, 100))
+    batch = pa.record_batch({"first": column(np.repeat(np.arange(lists), n)), "second": column(np.zeros(n * lists)),
+                             "member": column(np.tile(np.arange(n), lists)), "component": column(np.tile(np.arange(n), lists)),
+                             "lists": column(np.ones(n * lists)), "before": same, "rest": same, "smallest": same, "largest": same})
+    monkeypatch.setattr(near_documents, "HELD_PAIRS", 500)
+    parts = list(near_documents._walk_lists(iter([batch])))
+    assert len(parts) > 1 and max(part.num_rows for part in parts) <= 500 + n * lists
+    total = pa.Table.from_batches(parts).group_by(["a", "b"]).aggregate([("lists", "sum")])
+    assert total.num_rows == n * (n - 1) // 2 and set(total["lists_sum"].to_pylist()) == {lists}

@@ -33,6 +33,8 @@ SHINGLE = 5
 COUNTERS = 1 << 21
 LEVELS = 16  # levels of frequency for each doubling of a shingle's counter
 MORE = 16  # one in so many shingles is added to a set's first part, and must be shared on top
+BLOCK_ITEMS = 4_000_000  # shingles of all sets for each block of the index, about a third of them listed
+HELD_PAIRS = 1_000_000  # pairs that a task adds up before it hands them on
 EARLY = 8  # lists that decide on a set's anchor
 SPARE = np.uint64(15)  # 48 bits are enough to tell the shingles of two sets apart
 FAR = 0.25  # the largest distance of a link: 1 less the shared part of the union
@@ -261,7 +263,11 @@ def _added_up(found: list[np.ndarray]) -> np.ndarray:
 
 
 def _walk_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each pair that lists bring together, once, with all that their common lists say of it."""
+    """The pairs that lists bring together, with what their common lists say of them.
+
+    A pair comes once, or once for each time that the task holds too many.
+    """
+    names = ["a", "b", "lists", "smallest_a", "smallest_b", "largest"]
     found, held, waiting = [np.empty((6, 0), np.int64)], 0, None
     for batch in chain(batches, [None]):
         if batch is not None:
@@ -278,10 +284,12 @@ def _walk_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found.append(np.stack([whole["member"][i], whole["member"][j], whole["lists"][i], whole["smallest"][i], whole["smallest"][j],
                                    np.maximum(whole["largest"][i], whole["largest"][j])]))
             held += len(i)
-            if held > 1_000_000:
+            if held > HELD_PAIRS:
                 found = [_added_up(found)]
-                held = 0
-    names = ["a", "b", "lists", "smallest_a", "smallest_b", "largest"]
+                held = found[0].shape[1]
+                if held > HELD_PAIRS // 2:
+                    yield pa.record_batch([pa.array(column) for column in found[0]], names=names)
+                    found, held = [np.empty((6, 0), np.int64)], 0
     yield pa.record_batch([pa.array(column) for column in _added_up(found)], names=names)
 
 
@@ -319,7 +327,6 @@ def group_near_documents(documents: DataFrame) -> DataFrame:
     ignored.
     """
     spark, folder = documents.sparkSession, new_work_dir(documents.sparkSession, "near-documents")
-    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
 
     def items(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -328,6 +335,8 @@ def group_near_documents(documents: DataFrame) -> DataFrame:
 
     counts = count_hashes(texts, items, COUNTERS)
     shared = spark.sparkContext.broadcast(frequency_levels(counts))
+    # A task holds a whole block, so there are more blocks for more texts, not larger ones.
+    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(counts.sum()) // BLOCK_ITEMS + 1)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
