@@ -196,3 +196,8 @@ def test_outcome_report_prunes_body_column(spark, sf001):
     plan = _plan(jobs.url_fetch_outcomes(spark, sf001))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert scans and all("body" not in line.split("ReadSchema")[-1] for line in scans)
+
+
+def test_stored_pages_number_the_link_rows_once(spark, sf001):
+    plan = jobs.extract_stored_pages(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "link_lines" not in plan
