@@ -1,6 +1,7 @@
 import csv
 import random
 import xml.dom.minidom
+from html.parser import HTMLParser
 
 import pytest
 from hypothesis import given, settings
@@ -230,3 +231,13 @@ def test_poi_record_builds_no_document_tree_per_page(spark):
 
     df = spark.createDataFrame([("<html/>",)], "xml string").select(poi_record("xml"))
     assert "xpath" not in df._jdf.queryExecution().toString().lower()
+
+
+def test_plain_tags_need_no_tokenizing(monkeypatch):
+    page = '<div class="a"><ul><li>one<li class="b">two</ul><p>x<div>y<br></div></div>'
+    repaired = ('<html><div class="a"><ul><li>one</li><li class="b">two</li></ul><p>x</p><div>y<br/></div></div></html>')
+    assert repair_markup(page) == repaired
+    assert repair_markup(page.replace("class=", "CLASS = ")) == repaired
+    for step in ("parse_starttag", "parse_endtag"):
+        monkeypatch.setattr(HTMLParser, step, None)
+    assert repair_markup(page) == repaired
