@@ -201,3 +201,11 @@ def test_outcome_report_prunes_body_column(spark, sf001):
 def test_stored_pages_number_the_link_rows_once(spark, sf001):
     plan = jobs.extract_stored_pages(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" not in plan and "link_lines" not in plan
+
+
+def test_template_clusters_repair_each_page_once(spark, sf001):
+    clusters = jobs.page_template_clusters(spark, sf001)
+    plan = clusters._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"ArrowEvalPython \[_repair_series", plan)) == 1
+    answers = spark.read.parquet(f"{sf001}/responses.parquet").filter("status = 200 and length(body) > 0")
+    assert clusters.agg(F.sum("n_pages")).first()[0] == answers.select("url", "attempt").distinct().count()

@@ -143,11 +143,14 @@ def page_template_clusters(pages: DataFrame) -> DataFrame:
     """Successful pages grouped by markup template.
 
     ``pages``: ``url, attempt, xml, name`` (name '' when extraction found
-    nothing). Output per template: pages, hosts, an example URL and the
+    nothing); copies of an answer count once. Output per template: pages, hosts, an example URL and the
     share of pages where the POI name came out empty, which points at
     layouts that break extraction.
     """
-    t = pages.filter(F.col("xml").isNotNull()).withColumn("template_id", markup_template("xml"))
+    # Copies are identical: they collapse once the markup has become a signature, so no page is shuffled.
+    t = (pages.filter(F.col("xml").isNotNull())
+         .select("url", "attempt", "name", markup_template("xml").alias("template_id"))
+         .dropDuplicates(["url", "attempt"]))
     return (t.groupBy("template_id")
             .agg(F.count(F.lit(1)).alias("n_pages"),
                  F.countDistinct(F.lower(F.regexp_extract(F.col("url"), r"://([^/?#]*)", 1))).alias("n_hosts"),
