@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trawler.functions.text import status_class, url_host
+from trawler.session import apply_recommended_conf
 from trawler.sinks.keyed import append_table, merge_keyed, read_keyed
 
 
@@ -91,6 +92,8 @@ def harvest_stream(lines: DataFrame, link_files: DataFrame, transport, out_dir:
     """
     from trawler.plans.harvest import harvest
 
+    apply_recommended_conf(lines.sparkSession)  # batches get the settings that hold when the stream starts
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         columns = batch.select("file_path", "line_no", "line", "written_at")
