@@ -3,6 +3,7 @@ import random
 import xml.dom.minidom
 from html.parser import HTMLParser
 
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from trawler.functions.body import decode_body, invalid_sequence_count, is_valid_utf8
 from trawler.functions.csv_fields import csv_fields, strip_bom
-from trawler.functions.markup import repair_markup
+from trawler.functions.markup import repair_markup, repaired_pieces
+from trawler.functions.poi import _first_texts_of_html, first_texts, first_texts_of_pieces
 from trawler.functions.text import NA_TOKENS, WS, is_blank_link, request_url, strip_ws, url_host
 
 
@@ -241,3 +243,25 @@ def test_plain_tags_need_no_tokenizing(monkeypatch):
     for step in ("parse_starttag", "parse_endtag"):
         monkeypatch.setattr(HTMLParser, step, None)
     assert repair_markup(page) == repaired
+
+
+def test_plain_page_is_read_without_tokenizer_or_xml_parser(monkeypatch):
+    def used(*args):
+        raise RuntimeError("used")
+
+    monkeypatch.setattr("html.parser.HTMLParser.goahead", used)
+    monkeypatch.setattr("trawler.functions.poi.expat.ParserCreate", used)
+    page = ("<!doctype html><html><head><script>if(a<b){x('</li>')}</script></head><body><!-- x -->"
+            '<div class="POILeftA"><h1>A &amp; B</h1></div><ul class="POI_ulA"><li>1<li> <a>C</a> <a>D</a></x> E</ul>')
+    found = _first_texts_of_html(pd.Series([page]))
+    assert found.iloc[0][["name", "city", "district", "street"]].tolist() == ["A & B", "C", "D", ""]
+
+
+@pytest.mark.parametrize("page", [
+    "<ul class='POI_ulA'><li>1<li>a<b>b</b>c<!-- > -->d<i></i>e &lt;&#13;&amp;lt; f</u> g",
+    '<html lang="a"><li class="telCls">a<br>b</html>c<script>"</script >d</script>e',
+    '<div class="POILeftA"><h1>\x00<!--->a\x0b</h1></div><h1>b</h1>&#13;< c',
+])
+def test_pieces_of_markup_give_the_texts_of_the_whole(page):
+    pieces = repaired_pieces(page)
+    assert first_texts_of_pieces(pieces) == first_texts("".join(pieces))
